@@ -24,8 +24,8 @@ class FillPolicy:
 
     ``by_type`` maps a Spark type name (``"string"``, ``"int"``, ...) to a
     value for every column of that type; ``by_column`` maps a column name to
-    a value that wins over the type rule. Values may be Python literals or
-    Spark Columns (e.g. a timestamp literal).
+    a value that wins over the type rule. Values may be Python literals,
+    :class:`Instant` timestamps or Spark Columns.
     """
 
     by_type: Mapping[str, Any] = field(default_factory=dict)
@@ -37,8 +37,24 @@ class FillPolicy:
         return self.by_type.get(dtype.simpleString())
 
 
+@dataclass(frozen=True)
+class Instant:
+    """A timestamp fill value given as text with its zone, e.g. ``1945-01-01 00:00:00+00:00``.
+
+    Kept as text so policies can be declared without a running session; it
+    becomes a TIMESTAMP literal when the policy is applied.
+    """
+
+    text: str
+
+
 def _as_col(value: Any, dtype: T.DataType) -> Column:
-    c = value if isinstance(value, Column) else F.lit(value)
+    if isinstance(value, Column):
+        c = value
+    elif isinstance(value, Instant):
+        c = F.lit(value.text).cast(T.TimestampType())
+    else:
+        c = F.lit(value)
     return c.cast(dtype)
 
 
@@ -55,8 +71,3 @@ def fill_nulls(df: DataFrame, policy: FillPolicy) -> DataFrame:
         else:
             cols.append(F.coalesce(F.col(f.name), _as_col(value, f.dataType)).alias(f.name))
     return df.select(*cols)
-
-
-def timestamp_literal(text: str) -> Column:
-    """A TIMESTAMP literal; ``text`` should carry its zone so the instant is fixed."""
-    return F.lit(text).cast(T.TimestampType())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata import schema as S
-from strata.operators.clean import FillPolicy, fill_nulls, timestamp_literal
+from strata.operators.clean import FillPolicy, Instant, fill_nulls
 from strata.operators.reshape import flatten
 
 # Strings -> placeholder, delays -> 0, event times -> sentinel; nothing else.
@@ -18,13 +18,13 @@ DEFAULT_POLICY = FillPolicy(
     by_type={"string": S.UNKNOWN_TEXT},
     by_column={
         **{c: 0 for c in S.DELAY_COLUMNS},
-        **{c: timestamp_literal(S.SENTINEL_TIME) for c in S.EVENT_TIME_COLUMNS},
+        **{c: Instant(S.SENTINEL_TIME) for c in S.EVENT_TIME_COLUMNS},
     },
 )
 STRINGS_ONLY = FillPolicy(by_type={"string": S.UNKNOWN_TEXT})
 DELAYS_ONLY = FillPolicy(by_column={c: 0 for c in S.DELAY_COLUMNS})
 EVENT_TIMES_ONLY = FillPolicy(
-    by_column={c: timestamp_literal(S.SENTINEL_TIME) for c in S.EVENT_TIME_COLUMNS}
+    by_column={c: Instant(S.SENTINEL_TIME) for c in S.EVENT_TIME_COLUMNS}
 )
 # Unknown departure terminals get their own marker, other strings the placeholder.
 TERMINAL_MARKER = "AZERTY"

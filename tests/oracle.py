@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 
@@ -65,11 +66,28 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, root: str, sql: str) -> int:
-    """Spark rows equal DuckDB rows as multisets (floats to 1e-9); returns the row count."""
-    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+def _canon_json(text):
+    if text is None:
+        return None
+    return json.dumps(json.loads(text), sort_keys=True, ensure_ascii=False)
+
+
+def assert_same_rows(spark_df, root: str, sql: str, json_columns=()) -> int:
+    """Spark rows equal DuckDB rows as multisets (floats to 1e-9); returns the row count.
+
+    Columns named in ``json_columns`` hold JSON text and compare as parsed values.
+    """
     cols, want = duck_rows(root, sql)
-    want = [tuple(_norm(v) for v in r) for r in want]
+    idx = [cols.index(c) for c in json_columns]
+
+    def prep(row):
+        row = [_norm(v) for v in row]
+        for i in idx:
+            row[i] = _canon_json(row[i])
+        return tuple(row)
+
+    got = [prep(r) for r in spark_df.collect()]
+    want = [prep(r) for r in want]
     assert spark_df.columns == cols, (spark_df.columns, cols)
     assert len(got) == len(want), (len(got), len(want))
     got.sort(key=_sort_key)
