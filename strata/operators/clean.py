@@ -58,15 +58,18 @@ def _as_col(value: Any, dtype: T.DataType) -> Column:
     return c.cast(dtype)
 
 
-def fill_nulls(df: DataFrame, policy: FillPolicy) -> DataFrame:
-    """Replace nulls as ``policy`` says; non-null values are never changed."""
+def fill_nulls(df: DataFrame, policy: FillPolicy, columns=None) -> DataFrame:
+    """Replace nulls as ``policy`` says; non-null values are never changed.
+
+    ``columns`` limits filling to those columns; the others pass through.
+    """
     unknown = set(policy.by_column) - set(df.columns)
     if unknown:
         raise ValueError(f"fill policy names columns not in the input: {sorted(unknown)}")
     cols = []
     for f in df.schema.fields:
         value = policy.value_for(f.name, f.dataType)
-        if value is None:
+        if value is None or (columns is not None and f.name not in columns):
             cols.append(F.col(f.name))
         else:
             cols.append(F.coalesce(F.col(f.name), _as_col(value, f.dataType)).alias(f.name))

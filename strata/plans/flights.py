@@ -49,8 +49,11 @@ def flat_records(records: DataFrame) -> DataFrame:
 
 
 def clean(flat: DataFrame, policy: FillPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Flat rows with nulls filled by ``policy`` (the default one unless given)."""
-    return fill_nulls(flat, policy)
+    """Flat rows with nulls filled by ``policy`` (the default one unless given).
+
+    Only the 38 flat columns are filled; any other column passes through.
+    """
+    return fill_nulls(flat, policy, columns=S.FLAT_COLUMNS)
 
 
 def cleaned_records(records: DataFrame) -> DataFrame:
