@@ -13,14 +13,20 @@ from strata import schema as S
 from strata.functions.json_fields import at, breaks_rule, object_keys, read_as
 
 
-def typed_leaves(element: Column) -> list[Column]:
-    """The 38 declared leaves of a record VARIANT as typed, flat-named columns."""
-    return [read_as(at(element, S.FLAT_PATHS[n]), S.FLAT_TYPES[n]).alias(n) for n in S.FLAT_COLUMNS]
+def leaf_values(df: DataFrame, element: str = "element", keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns and the raw VARIANT at each of the 38 declared leaf paths.
+
+    Each path is resolved once here; the type rules then read these columns,
+    so the record is not navigated again for every rule.
+    """
+    leaves = [at(F.col(element), S.FLAT_PATHS[n]).alias(f"_raw_{n}") for n in S.FLAT_COLUMNS]
+    return df.select(*(keep or []), *leaves)
 
 
 def flat_from_json(df: DataFrame, element: str = "element", keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns followed by the 38 typed leaves of the ``element`` VARIANT."""
-    return df.select(*(keep or []), *typed_leaves(F.col(element)))
+    raw = leaf_values(df, element, keep)
+    return raw.select(*(keep or []), *[read_as(F.col(f"_raw_{n}"), S.FLAT_TYPES[n]).alias(n) for n in S.FLAT_COLUMNS])
 
 
 def nested_from_json(df: DataFrame, element: str = "element", keep: list[str] | None = None) -> DataFrame:
@@ -46,13 +52,16 @@ def _nest_expr(top: str) -> Column:
     )
 
 
-def type_errors(element: Column) -> Column:
-    """Array of dotted paths whose present value breaks its declared type."""
+def type_errors(df: DataFrame, element: str = "element", keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns and ``field_path``, one row per present value that
+    breaks its declared type."""
+    raw = leaf_values(df, element, keep)
     checks = [
-        F.when(breaks_rule(at(element, S.FLAT_PATHS[n]), S.FLAT_TYPES[n]), F.lit(S.FLAT_PATHS[n]))
+        F.when(breaks_rule(F.col(f"_raw_{n}"), S.FLAT_TYPES[n]), F.lit(S.FLAT_PATHS[n]))
         for n in S.FLAT_COLUMNS
     ]
-    return F.filter(F.array(*checks), lambda p: p.isNotNull())
+    bad = F.filter(F.array(*checks), lambda p: p.isNotNull())
+    return raw.select(*(keep or []), F.explode(bad).alias("field_path"))
 
 
 # Objects whose keys the declared schema fixes, and the keys it declares there.

@@ -11,7 +11,7 @@ after a failure rewrites the same files: nothing is lost or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -36,7 +36,7 @@ def land_batch(bronze: str, quarantine: str, landed: str):
 
     def land(pages: DataFrame, batch_id: int) -> None:
         spark = pages.sparkSession
-        judged = envelope.judge(pages).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        judged = envelope.judge(pages).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
         _overwrite_batch(
             judged.where(F.col("reason").isNotNull()).select(
                 "page_id", "request_id", "ingest_date", "http_status", "reason", "body", "batch_id"
@@ -44,12 +44,9 @@ def land_batch(bronze: str, quarantine: str, landed: str):
             quarantine,
             ["batch_id"],
         )
-        good = judged.where(F.col("reason").isNull())
-        first = good.withColumn(
-            "_r", F.row_number().over(Window.partitionBy("request_id").orderBy("page_id"))
-        ).where(F.col("_r") == 1)
+        first = envelope.first_good(judged)
         fresh = first.join(_landed_before(spark, landed, batch_id), "request_id", "left_anti")
-        data = F.try_variant_get(F.col("_v"), "$.data", "array<variant>")
+        data = F.col("_data")
         records = fresh.select(
             "page_id", "request_id", "ingest_date", "batch_id", F.posexplode(data).alias("record_pos", "element")
         ).select(
@@ -58,6 +55,7 @@ def land_batch(bronze: str, quarantine: str, landed: str):
         )
         _overwrite_batch(records, bronze, ["ingest_date", "batch_id"])
         _overwrite_batch(fresh.select("request_id", "page_id", "batch_id"), landed, ["batch_id"])
+        judged.unpersist()
 
     return land
 

@@ -70,8 +70,9 @@ def test_type_errors_and_drift(spark):
         [('{"departure": {"delay": "late", "baggage": 1}, "flight_date": "N/A", "aircraft": null, '
           '"flight": {"codeshared": {"extra": 1}}}',)], "t string",
     ).select(F.parse_json("t").alias("e"))
-    row = df.select(records.type_errors(F.col("e")).alias("bad"), records.undeclared_keys(F.col("e")).alias("new")).first()
-    assert sorted(row["bad"]) == ["departure.delay", "flight_date"]
+    bad = [r["field_path"] for r in records.type_errors(df, "e").collect()]
+    assert sorted(bad) == ["departure.delay", "flight_date"]
+    row = df.select(records.undeclared_keys(F.col("e")).alias("new")).first()
     assert sorted(row["new"]) == ["aircraft", "departure.baggage", "flight.codeshared.extra"]
 
 
