@@ -47,3 +47,8 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")

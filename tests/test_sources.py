@@ -112,10 +112,12 @@ def test_uncommitted_bronze_day_does_not_count(spark, lake):
 
 def test_silver_overwrite_replaces_only_its_days(spark, lake):
     d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
-    rows = lambda day, n: flights.clean(flights.flat_records(
-        records.nested_from_json(_landed(spark, day, n).select(
-            "ingest_date", "request_id", "fetched_at", F.parse_json("record").alias("element")),
-            keep=["ingest_date", "request_id", "fetched_at"])))
+    def rows(day, n):
+        landed = _landed(spark, day, n).select(
+            "ingest_date", "request_id", "fetched_at", F.parse_json("record").alias("element"))
+        return flights.clean(flights.flat_records(
+            records.nested_from_json(landed, keep=["ingest_date", "request_id", "fetched_at"])))
+
     lake.overwrite_silver(rows(d1, 3).unionByName(rows(d2, 2)))
     lake.overwrite_silver(rows(d2, 4))
     lake.overwrite_silver(rows(d2, 4))
