@@ -504,3 +504,40 @@ NULL_RATE_BY_DAY_SQL = f"""WITH {FLAT_CTE}
     f"count_if({c} IS NULL) / count(*) AS null_share FROM flat GROUP BY ingest_date"
     for c in S.FLAT_COLUMNS
 )
+
+
+# --- further reports ---------------------------------------------------------------
+
+def delay_by_departure_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Operated flights and their mean reported departure delay per scheduled UTC hour of day."""
+    rows = operated(spark, root).where(F.col("dep_scheduled").isNotNull() & F.col("dep_delay").isNotNull())
+    return rows.groupBy(F.hour("dep_scheduled").alias("dep_hour")).agg(
+        F.count(F.lit(1)).alias("flights"), F.avg("dep_delay").cast("double").alias("avg_dep_delay")
+    )
+
+
+def codeshare_share_by_airline(spark: SparkSession, root: str) -> DataFrame:
+    """Per selling airline: records, records that are codeshare copies, and their share."""
+    rows = _records(spark, root).where(F.col("airline.icao").isNotNull())
+    copy = F.col("flight.codeshared.flight_number").isNotNull()
+    return rows.groupBy(F.col("airline.icao").alias("airline_icao")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(copy).alias("codeshare_records")
+    ).withColumn("codeshare_share", F.col("codeshare_records") / F.col("records"))
+
+
+def status_mix_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Operated flights per flight day and latest known status (null status is a group)."""
+    return operated(spark, root).groupBy("flight_day", "flight_status").agg(F.count(F.lit(1)).alias("flights"))
+
+
+DELAY_BY_DEPARTURE_HOUR_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT hour(dep_scheduled)::INT AS dep_hour, count(*)::BIGINT AS flights, avg(dep_delay)::DOUBLE AS avg_dep_delay
+FROM op WHERE dep_scheduled IS NOT NULL AND dep_delay IS NOT NULL GROUP BY ALL"""
+
+CODESHARE_SHARE_BY_AIRLINE_SQL = """SELECT airline.icao AS airline_icao, count(*)::BIGINT AS records,
+       count_if(flight.codeshared.flight_number IS NOT NULL)::BIGINT AS codeshare_records,
+       count_if(flight.codeshared.flight_number IS NOT NULL) / count(*) AS codeshare_share
+FROM flight_records WHERE airline.icao IS NOT NULL GROUP BY ALL"""
+
+STATUS_MIX_BY_DAY_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT flight_day, flight_status, count(*)::BIGINT AS flights FROM op GROUP BY ALL"""

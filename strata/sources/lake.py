@@ -49,9 +49,15 @@ BRONZE_COLUMNS = ["ingest_date", "request_id", "fetched_at"] + [f.name for f in
 
 
 def _overwrite_days(df: DataFrame, path: str, fmt: str) -> None:
-    """Replace exactly the ``ingest_date`` partitions present in ``df``."""
+    """Replace exactly the ``ingest_date`` partitions present in ``df``.
+
+    The rows are first rebalanced by day: adaptive execution splits a large
+    day into advisory-sized tasks and merges small ones, so each day gets a
+    few right-sized files instead of one small file per input task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "ingest_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("ingest_date")
         .format(fmt)
