@@ -125,6 +125,22 @@ def preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return profile.preview(cleaned(spark, root), n, S.FLATTEN_COLUMNS)
 
 
+PROJECTED = ("flight_date", "dep_terminal", "dep_delay", "arr_delay")
+
+
+def project_columns(spark: SparkSession, root: str, columns=PROJECTED) -> DataFrame:
+    """The named columns of the cleaned rows; only those leaves are read from the scan."""
+    return cleaned(spark, root).select(*columns)
+
+
+def describe_dep_delay(spark: SparkSession, root: str) -> DataFrame:
+    return profile.summarize(cleaned(spark, root), ["dep_delay"], bounds_as_text=False)
+
+
+def describe_arr_delay(spark: SparkSession, root: str) -> DataFrame:
+    return profile.summarize(cleaned(spark, root), ["arr_delay"], bounds_as_text=False)
+
+
 ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS rows FROM flight_records"
 NULL_COUNTS_SQL = f"WITH {FLAT_CTE}\nSELECT " + ", ".join(
     f"count_if({c} IS NULL)::BIGINT AS {c}" for c in S.FLATTEN_COLUMNS
@@ -150,6 +166,13 @@ DESCRIBE_DELAYS_SQL = f"WITH {CLEAN_CTE}\n" + "\nUNION ALL\n".join(
     f"stddev_samp({c})::DOUBLE AS stddev, min({c}) AS min, max({c}) AS max FROM clean"
     for c in S.DELAY_COLUMNS
 )
+PROJECT_COLUMNS_SQL = f"WITH {CLEAN_CTE}\nSELECT {', '.join(PROJECTED)} FROM clean"
+DESCRIBE_DEP_DELAY_SQL = (
+    f"WITH {CLEAN_CTE}\nSELECT 'dep_delay' AS column_name, count(dep_delay)::BIGINT AS count, "
+    "avg(dep_delay)::DOUBLE AS mean, stddev_samp(dep_delay)::DOUBLE AS stddev, min(dep_delay) AS min, "
+    "max(dep_delay) AS max FROM clean"
+)
+DESCRIBE_ARR_DELAY_SQL = DESCRIBE_DEP_DELAY_SQL.replace("dep_delay", "arr_delay")
 DISTINCT_FLIGHT_DATES_SQL = f"WITH {CLEAN_CTE}\nSELECT DISTINCT flight_date FROM clean"
 DISTINCT_DEP_TERMINALS_SQL = f"WITH {CLEAN_CTE}\nSELECT DISTINCT dep_terminal FROM clean"
 
