@@ -167,12 +167,18 @@ DESCRIBE_DELAYS_SQL = f"WITH {CLEAN_CTE}\n" + "\nUNION ALL\n".join(
     for c in S.DELAY_COLUMNS
 )
 PROJECT_COLUMNS_SQL = f"WITH {CLEAN_CTE}\nSELECT {', '.join(PROJECTED)} FROM clean"
-DESCRIBE_DEP_DELAY_SQL = (
-    f"WITH {CLEAN_CTE}\nSELECT 'dep_delay' AS column_name, count(dep_delay)::BIGINT AS count, "
-    "avg(dep_delay)::DOUBLE AS mean, stddev_samp(dep_delay)::DOUBLE AS stddev, min(dep_delay) AS min, "
-    "max(dep_delay) AS max FROM clean"
-)
-DESCRIBE_ARR_DELAY_SQL = DESCRIBE_DEP_DELAY_SQL.replace("dep_delay", "arr_delay")
+
+
+def _describe_one_sql(c: str) -> str:
+    return (
+        f"WITH {CLEAN_CTE}\nSELECT '{c}' AS column_name, count({c})::BIGINT AS count, "
+        f"avg({c})::DOUBLE AS mean, stddev_samp({c})::DOUBLE AS stddev, min({c}) AS min, "
+        f"max({c}) AS max FROM clean"
+    )
+
+
+DESCRIBE_DEP_DELAY_SQL = _describe_one_sql("dep_delay")
+DESCRIBE_ARR_DELAY_SQL = _describe_one_sql("arr_delay")
 DISTINCT_FLIGHT_DATES_SQL = f"WITH {CLEAN_CTE}\nSELECT DISTINCT flight_date FROM clean"
 DISTINCT_DEP_TERMINALS_SQL = f"WITH {CLEAN_CTE}\nSELECT DISTINCT dep_terminal FROM clean"
 
