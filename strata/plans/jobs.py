@@ -23,7 +23,7 @@ from strata.operators.clean import FillPolicy
 from strata.operators.snapshot import latest_by_key
 from strata.plans import flights
 from strata.sources import envelope
-from strata.sources.lake import BRONZE_COLUMNS, Lake, null_gate
+from strata.sources.lake import Lake, null_gate
 
 LAND_REPORT = "ingest_date date, action string, records bigint"
 REFINE_REPORT = "ingest_date date, input_rows bigint, null_cells bigint, published boolean, silver_rows bigint"
@@ -194,7 +194,9 @@ def daily_run(spark: SparkSession, lake: Lake, pages: DataFrame, day: dt.date) -
     A day whose silver is already committed is not refined again, so a
     rerun, or a restart after a stop, leaves the stored data as it was.
     """
-    committed = lambda layer: lake.committed_days(spark, layer).where(F.col("ingest_date") == F.lit(day)).count() > 0
+    def committed(layer: str) -> bool:
+        return lake.committed_days(spark, layer).where(F.col("ingest_date") == F.lit(day)).count() > 0
+
     if not committed("bronze"):
         ingest(spark, lake, pages.where(F.col("ingest_date") == F.lit(day)))
     bronze_ok = committed("bronze")
