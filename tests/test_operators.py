@@ -186,3 +186,22 @@ def test_nearest_rank_percentiles_match_brute_force(spark):
         assert got[g]["p50"] == vals[math.ceil(0.5 * n) - 1] or got[g]["p50"] == vals[(n * 50 + 99) // 100 - 1]
         assert got[g]["p90"] == vals[(n * 90 + 99) // 100 - 1]
         assert math.isclose(got[g]["mean"], sum(vals) / n)
+
+
+def test_day_report_sections_agree_with_the_operators(spark, medium):
+    import datetime as _dt
+
+    from strata.plans import explore
+    from strata.sources.lake import read_silver
+
+    day = read_silver(spark, f"{medium}/silver_flights.parquet", _dt.date(2024, 3, 5))
+    rep = explore.explore_day(day).collect()
+    by = {}
+    for r in rep:
+        by.setdefault(r["section"], []).append(r)
+    assert by["rows"][0]["value"] == day.count()
+    assert {r["item"]: r["value"] for r in by["flights_per_status"]} == {
+        r[0]: r[1] for r in analytics.count_by(day, "flight_status").collect()}
+    assert [r["value"] for r in sorted(by["dep_delay_histogram"], key=lambda r: int(r["item"].split(":")[0]))] == [
+        r["count"] for r in analytics.histogram(day, "dep_delay", 20).orderBy("bin").collect()]
+    assert len(by["top_dep_airports"]) == 10 and len(by["preview"]) == 5
