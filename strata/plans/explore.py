@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schema as S
@@ -99,9 +99,8 @@ def explore_day(day_rows: DataFrame, bins: int = 20, top: int = 10, preview_rows
     means = sections.where(F.col("section") == "flights_per_airline").select(
         F.lit("avg_dep_delay_by_airline").alias("section"), "item", F.col("avg_delay").alias("value"),
         F.lit(None).cast("string").alias("text"))
-    w = Window.orderBy(F.col("n").desc(), F.col("item").asc_nulls_first())
-    top_airports = sections.where(F.col("section") == "flights_per_dep_airport").select(
-        "item", "n", F.row_number().over(w).alias("r")).where(F.col("r") <= top).select(
+    top_airports = sections.where(F.col("section") == "flights_per_dep_airport").orderBy(
+        F.col("n").desc(), F.col("item").asc_nulls_first()).limit(top).select(
         F.lit("top_dep_airports").alias("section"), "item", F.col("n").cast("double").alias("value"),
         F.lit(None).cast("string").alias("text"))
     width = (hi - lo) / bins
