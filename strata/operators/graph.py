@@ -27,6 +27,11 @@ def _settle(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     return out
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint (or persist) ``df`` once so that later uses do not recompute it."""
+    return _settle(df)
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """Distinct vertex ids (column ``node``) of an edge list (src, dst)."""
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -38,7 +43,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     Minimum-label propagation: every round each vertex takes the smallest
     label among itself and its neighbours; it stops when no label changes.
     """
-    links = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    edges = _settle(edges.select("src", "dst"))
+    links = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = _settle(links.distinct())
     labels = _settle(vertices(edges).select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
@@ -68,6 +74,7 @@ def pagerank(
     vertices without out-edges, spread evenly. Power iteration stops when the
     L1 change of a round falls below ``tol``.
     """
+    edges = _settle(edges.select("src", "dst", "w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = _settle(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
     info = vertices(edges).join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
@@ -102,20 +109,25 @@ def pagerank(
 
 
 def bfs_hops(edges: DataFrame, source, max_rounds: int = 10000) -> DataFrame:
-    """(node, hops): fewest directed edges from ``source`` to each reachable vertex."""
+    """(node, hops): fewest directed edges from ``source`` to each reachable vertex.
+
+    Each round expands only the newest frontier and drops vertices already
+    reached; the reached set is the union of the materialised frontiers, so a
+    round costs one join and one materialisation.
+    """
     links = _settle(edges.select("src", "dst").distinct())
-    spark = edges.sparkSession
+    spark = links.sparkSession
     node_type = edges.schema["src"].dataType.simpleString()
-    reached = _settle(spark.createDataFrame([(source, 0)], f"node {node_type}, hops int"))
-    frontier = reached
+    frontier = _settle(spark.createDataFrame([(source, 0)], f"node {node_type}, hops int"))
+    reached = frontier
     for depth in range(1, max_rounds + 1):
         step = frontier.select(F.col("node").alias("src")).join(links, "src").select(
             F.col("dst").alias("node")
-        ).distinct().join(reached, "node", "left_anti").withColumn("hops", F.lit(depth))
+        ).distinct().join(reached.select("node"), "node", "left_anti").withColumn("hops", F.lit(depth))
         step = _settle(step)
-        if step.count() == 0:
+        if step.isEmpty():
             break
-        reached = _settle(reached.union(step), reached)
+        reached = reached.unionByName(step)
         frontier = step
     links.unpersist()
     return reached

@@ -41,7 +41,7 @@ def busiest_departure_airport(edges: DataFrame):
 
 
 def hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
-    edges = route_edges(spark, root)
+    edges = graph.materialize(route_edges(spark, root))
     hub = busiest_departure_airport(edges)
     if hub is None:
         return spark.createDataFrame([], "iata string, hops int")
