@@ -75,7 +75,7 @@ def quarantine_pages(spark: SparkSession, lake: Lake, pages: DataFrame) -> None:
 def landed_records(spark: SparkSession, lake: Lake, days: Sequence[dt.date]) -> DataFrame:
     """Records stored in bronze for ``days``, as landed: ids, position and JSON text."""
     lines = spark.read.text(lake.path("bronze")).where(F.col("ingest_date").isin(list(days)))
-    v = F.parse_json(F.col("value"))
+    v = F.try_parse_json(F.col("value"))
     return lines.select(
         "ingest_date",
         F.try_variant_get(v, "$.request_id", "bigint").alias("request_id"),

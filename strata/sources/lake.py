@@ -113,8 +113,12 @@ def bronze_lines(landed: DataFrame) -> DataFrame:
 
 
 def parse_bronze_lines(lines: DataFrame) -> DataFrame:
-    """(ingest_date, value) JSON Lines -> typed bronze rows (``BRONZE_COLUMNS`` + page_id, record_pos)."""
-    v = F.parse_json(F.col("value"))
+    """(ingest_date, value) JSON Lines -> typed bronze rows (``BRONZE_COLUMNS`` + page_id, record_pos).
+
+    A line that is not JSON (e.g. cut short) reads as a row of nulls, which
+    the null gate then refuses, instead of failing the whole read.
+    """
+    v = F.try_parse_json(F.col("value"))
     parsed = lines.select(
         "ingest_date",
         F.try_variant_get(v, "$.request_id", "bigint").alias("request_id"),

@@ -151,3 +151,19 @@ def test_silver_schema_is_checked(spark):
         read_silver(spark, path)
     with pytest.raises(ValueError):
         check_schema(spark.read.parquet(path).schema, S.SILVER_SCHEMA)
+
+
+def test_a_cut_short_bronze_line_reads_as_nulls_and_is_refused(spark, lake):
+    from strata.sources.lake import parse_bronze_lines
+
+    day = dt.date(2024, 3, 7)
+    # Lines made up for the test; the second one is cut short.
+    lines = spark.createDataFrame(
+        [(day, '{"request_id": 1, "record": {"flight_status": "landed"}}'), (day, '{"request_id": 2, "rec')],
+        "ingest_date date, value string",
+    )
+    rows = parse_bronze_lines(lines).orderBy(F.col("request_id").asc_nulls_last()).collect()
+    assert rows[0]["flight_status"] == "landed" and rows[1]["request_id"] is None and rows[1]["flight_date"] is None
+    cleaned = flights.clean(flights.flat_records(parse_bronze_lines(lines)))
+    report = jobs.publish_gated(spark, lake, cleaned).first()
+    assert not report["passed"] and report["rows"] == 2
