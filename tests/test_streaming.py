@@ -88,3 +88,31 @@ def test_late_quarantine_matches_batch(spark, feed):
     want = feed[2].dropDuplicates(["update_id"]).where(
         (F.unix_micros("received_at") - F.unix_micros("event_time")) > 6 * 3600 * 1_000_000)
     assert got.count() == want.count()
+
+
+def test_page_landing_counts_a_late_retry_once(spark):
+    from oracle import assert_same_rows
+    from strata.plans.api_reports import ENVELOPE_UNWRAP_SQL
+    from strata.streaming import pages as P
+
+    medium = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")  # the scale that holds retried requests
+    table = pq.read_table(os.path.join(medium, "api_pages.parquet")).sort_by("page_id")
+    staging = tempfile.mkdtemp(prefix="strata-pages-")
+    live = os.path.join(staging, "in")
+    os.makedirs(live)
+    schema = spark.read.parquet(os.path.join(medium, "api_pages.parquet")).schema
+    # Cut the pages (in fetch order) just after the first fetch of two retried requests.
+    reqs = table.column("request_id").to_pylist()
+    retried = [i for i in range(1, len(reqs)) if reqs[i] == reqs[i - 1]][:2]
+    assert retried, "the table should hold retried requests"
+    cuts = [0, *retried, len(reqs)]
+    chunks = [table.slice(a, b - a) for a, b in zip(cuts, cuts[1:])]
+    for i, chunk in enumerate(chunks):
+        path = os.path.join(live, f"part-{i}.parquet")
+        pq.write_table(chunk, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(live)
+    paths = [os.path.join(staging, p) for p in ("bronze", "quarantine", "landed", "ck")]
+    P.start_landing(stream, *paths).awaitTermination()
+    got = P.landed_records(spark, paths[0])
+    assert_same_rows(got, medium, ENVELOPE_UNWRAP_SQL, json_columns=["record"])
