@@ -50,8 +50,8 @@ def land_pages(spark: SparkSession, lake: Lake, pages: DataFrame) -> DataFrame:
     number of unwrapped records, written or not.
     """
     pending, skipped = _pending_days(spark, lake, pages)
-    unwrapped = envelope.records(pages).select(
-        "ingest_date", "request_id", "page_id", "record_pos", "fetched_at", F.to_json("element").alias("record")
+    unwrapped = envelope.records_with_text(pages).select(
+        "ingest_date", "request_id", "page_id", "record_pos", "fetched_at", "record"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if pending:
@@ -76,12 +76,13 @@ def landed_records(spark: SparkSession, lake: Lake, days: Sequence[dt.date]) ->
     """Records stored in bronze for ``days``, as landed: ids, position and JSON text."""
     lines = spark.read.text(lake.path("bronze")).where(F.col("ingest_date").isin(list(days)))
     v = F.try_parse_json(F.col("value"))
+    raw = F.from_json(F.col("value"), "record string").getField("record")
     return lines.select(
         "ingest_date",
         F.try_variant_get(v, "$.request_id", "bigint").alias("request_id"),
         F.try_variant_get(v, "$.page_id", "bigint").alias("page_id"),
         F.try_variant_get(v, "$.record_pos", "int").alias("record_pos"),
-        F.to_json(F.try_variant_get(v, "$.record", "variant")).alias("record"),
+        envelope.element_text(F.try_variant_get(v, "$.record", "variant"), raw).alias("record"),
     )
 
 

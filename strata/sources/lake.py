@@ -97,19 +97,21 @@ def bronze_lines(landed: DataFrame) -> DataFrame:
     """Landed records -> (ingest_date, value) JSON Lines with provenance.
 
     Input columns: ingest_date, request_id, page_id, record_pos, fetched_at
-    and ``record`` (JSON text). Each line keeps the record object as it came,
-    next to where it came from.
+    and ``record`` (JSON text). Each line is an object holding where the
+    record came from and, under ``record``, the record's own text unchanged.
     """
-    line = F.to_json(
+    provenance = F.to_json(
         F.struct(
             "request_id",
             "page_id",
             "record_pos",
             F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("fetched_at"),
-            F.parse_json(F.col("record")).alias("record"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
-    return landed.select("ingest_date", line.alias("value"))
+    head = F.expr("substring(_p, 1, length(_p) - 1)")
+    line = F.concat(head, F.lit(',"record":'), F.coalesce(F.col("record"), F.lit("null")), F.lit("}"))
+    return landed.select("ingest_date", provenance.alias("_p"), "record").select("ingest_date", line.alias("value"))
 
 
 def parse_bronze_lines(lines: DataFrame) -> DataFrame:

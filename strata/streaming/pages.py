@@ -46,12 +46,15 @@ def land_batch(bronze: str, quarantine: str, landed: str):
         )
         first = envelope.first_good(judged)
         fresh = first.join(_landed_before(spark, landed, batch_id), "request_id", "left_anti")
-        data = F.col("_data")
-        records = fresh.select(
-            "page_id", "request_id", "ingest_date", "batch_id", F.posexplode(data).alias("record_pos", "element")
-        ).select(
+        raw = F.from_json(F.col("body"), "data array<string>").getField("data")
+        exploded = fresh.select(
+            "page_id", "request_id", "ingest_date", "batch_id", raw.alias("_raw"),
+            F.posexplode(F.col("_data")).alias("record_pos", "element"),
+        )
+        text = envelope.element_text(F.col("element"), F.element_at(F.col("_raw"), F.col("record_pos") + 1))
+        records = exploded.select(
             "page_id", "request_id", "ingest_date", F.col("record_pos").cast("int").alias("record_pos"),
-            F.to_json("element").alias("record"), "batch_id",
+            text.alias("record"), "batch_id",
         )
         _overwrite_batch(records, bronze, ["ingest_date", "batch_id"])
         _overwrite_batch(fresh.select("request_id", "page_id", "batch_id"), landed, ["batch_id"])
