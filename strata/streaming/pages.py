@@ -46,12 +46,11 @@ def land_batch(bronze: str, quarantine: str, landed: str):
         )
         first = envelope.first_good(judged)
         fresh = first.join(_landed_before(spark, landed, batch_id), "request_id", "left_anti")
-        raw = F.from_json(F.col("body"), "data array<string>").getField("data")
         exploded = fresh.select(
-            "page_id", "request_id", "ingest_date", "batch_id", raw.alias("_raw"),
-            F.posexplode(F.col("_data")).alias("record_pos", "element"),
+            "page_id", "request_id", "ingest_date", "batch_id",
+            F.posexplode(envelope.paired_elements()).alias("record_pos", "_pair"),
         )
-        text = envelope.element_text(F.col("element"), F.element_at(F.col("_raw"), F.col("record_pos") + 1))
+        text = envelope.element_text(F.col("_pair").getField("element"), F.col("_pair").getField("raw"))
         records = exploded.select(
             "page_id", "request_id", "ingest_date", F.col("record_pos").cast("int").alias("record_pos"),
             text.alias("record"), "batch_id",
