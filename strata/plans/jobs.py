@@ -130,27 +130,31 @@ def refine(
 ) -> DataFrame:
     """Flatten, fill, report and gate typed bronze rows, publishing clean days.
 
+    The cleaned rows are persisted (memory, spilling to disk) so the raw
+    records are parsed once for the report, the gate and the write; a lost
+    executor's blocks are recomputed from the same deterministic lineage.
     One grouped pass yields both the per-column null report (stored under
     reports/null_counts) and each day's total of null cells; a day is
     published only when no cell of any of its rows is null.
     """
-    cleaned = flights.clean(flights.flat_records(bronze), policy)
-    per_day = cleaned.groupBy("ingest_date").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in S.FLAT_COLUMNS],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = flights.clean(flights.flat_records(bronze), policy).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        per_day = cleaned.groupBy("ingest_date").agg(
+            F.count(F.lit(1)).alias("input_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in S.FLAT_COLUMNS],
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in S.FLAT_COLUMNS])
         lake.overwrite_table_days(per_day.select("ingest_date", F.inline(columns)), "reports", "null_counts")
         summary = per_day.select(
             "ingest_date", "input_rows", sum((F.col(c) for c in S.FLAT_COLUMNS), F.lit(0)).alias("null_cells")
         ).collect()
-    finally:
         per_day.unpersist()
-    passing = sorted(r["ingest_date"] for r in summary if r["null_cells"] == 0)
-    if passing:
-        lake.overwrite_silver(cleaned.where(F.col("ingest_date").isin(passing)))
-        lake.log_commits(spark, "silver", passing)
+        passing = sorted(r["ingest_date"] for r in summary if r["null_cells"] == 0)
+        if passing:
+            lake.overwrite_silver(cleaned.where(F.col("ingest_date").isin(passing)))
+            lake.log_commits(spark, "silver", passing)
+    finally:
+        cleaned.unpersist()
     rows = [
         (r["ingest_date"], r["input_rows"], r["null_cells"], r["null_cells"] == 0,
          r["input_rows"] if r["null_cells"] == 0 else 0)
