@@ -111,11 +111,15 @@ def publish_gated(
     replace their silver partitions and are committed, failing days leave
     their stored silver as it was. Report: ingest_date, rows, bad_rows, passed.
     """
-    report = null_gate(cleaned, list(required)).collect()
-    passing = sorted(r["ingest_date"] for r in report if r["passed"])
-    if passing:
-        lake.overwrite_silver(cleaned.where(F.col("ingest_date").isin(passing)))
-        lake.log_commits(spark, "silver", passing)
+    rows = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = null_gate(rows, list(required)).collect()
+        passing = sorted(r["ingest_date"] for r in report if r["passed"])
+        if passing:
+            lake.overwrite_silver(rows.where(F.col("ingest_date").isin(passing)))
+            lake.log_commits(spark, "silver", passing)
+    finally:
+        rows.unpersist()
     return spark.createDataFrame(
         [(r["ingest_date"], r["rows"], r["bad_rows"], r["passed"]) for r in report],
         "ingest_date date, rows bigint, bad_rows bigint, passed boolean",
