@@ -203,6 +203,8 @@ def local_departure_hour(spark: SparkSession, root: str) -> DataFrame:
     names (a fixed list of a few hundred), so conversion never meets a name
     it cannot resolve; offsets and daylight rules apply per instant.
     """
+    if not KNOWN_ZONES:
+        raise RuntimeError("no time-zone database is installed; zone names cannot be checked")
     rows = operated(spark, root).where(
         F.col("dep_scheduled").isNotNull() & F.col("dep_timezone").isin(KNOWN_ZONES)
     )
