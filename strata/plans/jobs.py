@@ -302,16 +302,20 @@ def upsert_latest(spark: SparkSession, lake: Lake, bronze: DataFrame, staging: s
     and then swapped in with one partition-overwrite commit, followed by one
     commit-log entry.
     """
+    keys = ["_day", "_icao"]
     src = _latest_clean_rows(bronze)
-    target = lake.read_silver(spark)
-    key = [F.to_date("flight_date").alias("_day"), F.col("flight_icao").alias("_icao")]
-    src_keys = src.select(*key).distinct()
-    tgt = target.select("*", *key)
-    matched = tgt.where(F.col("flight_icao") != S.UNKNOWN_TEXT).join(src_keys, ["_day", "_icao"], "left_semi")
-    touched = matched.select("ingest_date").union(src.select("ingest_date")).distinct()
-    kept = tgt.join(touched, "ingest_date", "left_semi").join(
-        matched.select("_day", "_icao").distinct().withColumn("_hit", F.lit(True)), ["_day", "_icao"], "left"
-    ).where(F.col("_hit").isNull() | (F.col("flight_icao") == S.UNKNOWN_TEXT))
+    src_keys = src.select(F.to_date("flight_date").alias("_day"), F.col("flight_icao").alias("_icao")).distinct()
+    target = lake.read_silver(spark).select(
+        "*", F.to_date("flight_date").alias("_day"), F.col("flight_icao").alias("_icao")
+    )
+    never_matches = F.col("flight_icao") == S.UNKNOWN_TEXT
+    replaced = target.where(~never_matches).join(src_keys, keys, "left_semi")
+    # Days that lose a replaced row or gain a source row; one row per day.
+    touched = replaced.select("ingest_date").union(src.select("ingest_date")).distinct()
+    in_touched = target.join(touched, "ingest_date", "left_semi")
+    kept = in_touched.where(never_matches).unionByName(
+        in_touched.where(~never_matches).join(src_keys, keys, "left_anti")
+    )
     new_days = kept.select(*S.SILVER_COLUMNS).unionByName(src.select(*S.SILVER_COLUMNS))
     new_days.write.mode("overwrite").partitionBy("ingest_date").parquet(staging)
     days = _days(spark.read.parquet(staging))
