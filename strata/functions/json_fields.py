@@ -73,7 +73,16 @@ def read_as(x: Column, dtype: T.DataType) -> Column:
 
 
 def breaks_rule(x: Column, dtype: T.DataType) -> Column:
-    """A present, non-null value that its type's rule cannot read."""
+    """A present, non-null value that its type's rule cannot read.
+
+    Same verdict as ``read_as(x, dtype)`` being null for a present value, but
+    without building the value: a string leaf only needs the container test.
+    """
+    if isinstance(dtype, T.StringType):
+        return present(x) & is_container(x)
+    if isinstance(dtype, T.IntegerType):
+        return present(x) & F.coalesce(~(_kind(x).isin(_INTEGRAL) & F.try_variant_get(x, "$", "int").isNotNull()),
+                                       F.lit(True))
     return present(x) & read_as(x, dtype).isNull()
 
 
