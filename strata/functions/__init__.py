@@ -1,0 +1 @@
+"""Typed reads of JSON values held as VARIANT."""

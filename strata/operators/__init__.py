@@ -1,0 +1 @@
+"""Generic DataFrame operators: reshaping, null filling, profiling, grouping, ranking, graphs."""

@@ -46,3 +46,8 @@ def test_no_python_in_the_plan(spark, medium, fn):
 def test_snapshot_combines_before_the_shuffle(spark, medium):
     plan = _plan(flight_reports.latest_flight_snapshot(spark, medium))
     assert "partial_max" in plan
+
+
+def test_ingest_day_filter_reaches_the_record_scan(spark, medium):
+    plan = _plan(profiling.select_day(spark, medium))
+    assert "PushedFilters: [IsNotNull(ingest_date), EqualTo(ingest_date" in plan
