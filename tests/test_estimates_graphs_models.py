@@ -107,3 +107,13 @@ def test_cancellation_probabilities_are_calibrated(spark, medium):
         F.min("p_cancel").alias("lo"), F.max("p_cancel").alias("hi")).first()
     assert 0 <= r["lo"] and r["hi"] <= 1
     assert abs(r["p"] - r["r"]) <= 0.01 + 2 * math.sqrt(r["r"] * (1 - r["r"]) / r["n"])
+
+
+def test_airport_clusters_are_complete_and_repeatable(spark, medium):
+    a = models.delay_cluster_airports(spark, medium, k=4, seed=3)
+    b = models.delay_cluster_airports(spark, medium, k=4, seed=3)
+    rows = {r["iata"]: r["cluster"] for r in a.collect()}
+    assert rows == {r["iata"]: r["cluster"] for r in b.collect()}
+    profiles = models.airport_delay_profiles(spark, medium)
+    assert set(rows) == {r["iata"] for r in profiles.collect()}
+    assert set(rows.values()) <= {0, 1, 2, 3} and len(set(rows.values())) > 1

@@ -167,3 +167,21 @@ def test_a_cut_short_bronze_line_reads_as_nulls_and_is_refused(spark, lake):
     cleaned = flights.clean(flights.flat_records(parse_bronze_lines(lines)))
     report = jobs.publish_gated(spark, lake, cleaned).first()
     assert not report["passed"] and report["rows"] == 2
+
+
+def test_fetch_answers_each_request_on_the_executors(spark, tmp_path):
+    import json
+
+    from strata.sources.api import FileTransport, fetch
+
+    # Recorded responses made up for the test: request 2 has none.
+    for req, status, body in [(1, 200, '{"data": []}'), (3, 502, "<html>bad gateway</html>")]:
+        folder = tmp_path / f"request_id={req}"
+        folder.mkdir()
+        (folder / "part-0.json").write_text(json.dumps({"http_status": status, "body": body}) + "\n")
+    requests = spark.createDataFrame(
+        [(r, dt.date(2024, 3, 25), 100 * r, 100) for r in (1, 2, 3)],
+        "request_id bigint, ingest_date date, page_offset int, page_limit int",
+    )
+    got = {r["request_id"]: (r["http_status"], r["body"]) for r in fetch(requests, FileTransport(str(tmp_path)), 2).collect()}
+    assert got == {1: (200, '{"data": []}'), 2: (404, ""), 3: (502, "<html>bad gateway</html>")}
