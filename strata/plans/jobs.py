@@ -200,23 +200,25 @@ def refine_committed(spark: SparkSession, lake: Lake) -> DataFrame:
 def daily_run(spark: SparkSession, lake: Lake, pages: DataFrame, day: dt.date) -> DataFrame:
     """One run day: land it if its bronze is not committed, then refine it.
 
-    A day whose silver is already committed is not refined again, so a
-    rerun, or a restart after a stop, leaves the stored data as it was.
+    The day's bronze always goes through the strict gate; a passing day
+    replaces its silver partition with the same rows on every run and a
+    refused day leaves silver as it was, so a rerun, or a restart after a
+    stop, leaves the same stored data and reports the same row.
     """
     def committed(layer: str) -> bool:
         return lake.committed_days(spark, layer).where(F.col("ingest_date") == F.lit(day)).count() > 0
 
+    schema = "run_day date, bronze_committed boolean, bronze_rows bigint, silver_published boolean, silver_rows bigint"
     if not committed("bronze"):
         ingest(spark, lake, pages.where(F.col("ingest_date") == F.lit(day)))
-    bronze_ok = committed("bronze")
-    bronze_rows = lake.read_bronze(spark, [day]).count() if bronze_ok else 0
-    if bronze_ok and not committed("silver"):
-        refine(spark, lake, lake.read_bronze(spark, [day]))
-    published = committed("silver")
-    silver_rows = lake.read_silver(spark, day).count() if published else 0
+    if not committed("bronze"):
+        return spark.createDataFrame([(day, False, 0, False, 0)], schema)
+    report = refine(spark, lake, lake.read_bronze(spark, [day])).collect()
+    if not report:
+        return spark.createDataFrame([(day, True, 0, True, 0)], schema)
+    r = report[0]
     return spark.createDataFrame(
-        [(day, bronze_ok, bronze_rows, published, silver_rows)],
-        "run_day date, bronze_committed boolean, bronze_rows bigint, silver_published boolean, silver_rows bigint",
+        [(day, True, r["input_rows"], r["published"], r["silver_rows"])], schema
     )
 
 
