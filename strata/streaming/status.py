@@ -156,6 +156,17 @@ def start_append(stream: DataFrame, path: str, checkpoint: str, once: bool = Tru
     return writer.start(path)
 
 
+def start_final_windows(updates: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append each hourly delay window to a Parquet sink once it can no longer change.
+
+    Append mode emits a window only after the event-time watermark (latest
+    event time minus the lateness limit) has passed its end, so every row in
+    the sink is final; windows still open when a bounded input ends stay in
+    state until later data moves the watermark on.
+    """
+    return start_append(delay_windows(updates), path, checkpoint, once)
+
+
 def start_changelog(stream: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Write an aggregating stream's updated rows to a changelog at ``path``."""
     writer = stream.writeStream.outputMode("update").foreachBatch(changelog_writer(path)).option(

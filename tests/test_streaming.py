@@ -116,3 +116,15 @@ def test_page_landing_counts_a_late_retry_once(spark):
     P.start_landing(stream, *paths).awaitTermination()
     got = P.landed_records(spark, paths[0])
     assert_same_rows(got, medium, ENVELOPE_UNWRAP_SQL, json_columns=["record"])
+
+
+def test_final_windows_are_emitted_once_with_final_values(spark, feed):
+    out = _run_in_two_goes(spark, feed, lambda s, o, c: S.start_final_windows(s, o, c), "final", "ck")
+    got = spark.read.parquet(os.path.join(out, "final"))
+    keys = got.groupBy("dep_iata", "window_start").count()
+    assert keys.where("count > 1").count() == 0 and got.count() > 0
+    want = S.delay_windows(feed[2])
+    joined = got.join(want.withColumnRenamed("departures", "d2").withColumnRenamed("avg_dep_delay", "a2"),
+                      ["dep_iata", "window_start"])
+    assert joined.count() == got.count()
+    assert joined.where("departures <> d2 or not (avg_dep_delay <=> a2)").count() == 0
