@@ -8,6 +8,8 @@ get equal cuts wherever they stand.
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 
 from strata.llm.components import components
 from strata.llm.rows import settled, with_text_columns
+from strata.session import fresh_dir
 from strata.sources.tables import read_table
 
 SHINGLE = 5
@@ -31,7 +34,7 @@ SIMILARITY = 0.8
 # reported from this many words.
 JOIN_WORDS = 6
 LEAST_WORDS = 20
-BUCKETS = 256
+BUCKETS = 512
 
 PARTS = T.StructType([T.StructField("parts", T.ArrayType(T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("digest", T.LongType()),
@@ -88,31 +91,40 @@ def cut(text: bytes, shingles: bool = False) -> list[dict]:
     ]
 
 
-def _verify(table: pa.Table) -> pa.Table:
-    """Links between paragraphs of one band value whose shingle sets are similar enough.
+def similar_sets(sets: list[set]) -> list[tuple[int, int]]:
+    """Pairs that connect all sets with a Jaccard similarity of ``SIMILARITY`` or more.
 
-    Paragraphs already connected aren't compared again, so a group of near
-    copies costs about one comparison for each.
+    Sets that similar share one of their few rarest members (a prefix filter),
+    so even where all sets have a common member only few pairs are compared.
     """
-    links = []
+    often = Counter(x for s in sets for x in s)
+    holders, root, links = defaultdict(list), list(range(len(sets))), []
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for i, own in enumerate(sets):
+        rare = sorted(own, key=lambda x: (often[x], x))[: len(own) - math.ceil(SIMILARITY * len(own)) + 1]
+        for j in {j for x in rare for j in holders[x]}:
+            if find(i) != find(j) and len(own & sets[j]) >= SIMILARITY * len(own | sets[j]):
+                links.append((i, j))
+                root[find(i)] = find(j)
+        for x in rare:
+            holders[x].append(i)
+    return links
+
+
+def _verify(table: pa.Table) -> pa.Table:
+    """Links between the paragraphs of each band value whose shingles are similar enough."""
     order = np.argsort(table["band"].to_numpy(), kind="stable")
-    band, digest = table["band"].to_numpy()[order], table["digest"].to_numpy()[order].tolist()
+    band, digest = table["band"].to_numpy()[order], table["digest"].to_numpy()[order]
     sets = table["shingles"].take(pa.array(order))
-    first = np.flatnonzero(np.append(True, band[1:] != band[:-1])).tolist()
-    for a, b in zip(first, [*first[1:], len(band)]):
-        groups: list[list[tuple[int, set]]] = []
-        for i in range(a, b):
-            own, rest = set(sets[i].as_py()), []
-            joined = [(digest[i], own)]
-            for group in groups:
-                near = next((d for d, s in group if len(own & s) >= SIMILARITY * len(own | s)), None)
-                if near is None:
-                    rest.append(group)
-                else:
-                    links.append((digest[i], near))
-                    joined = group + joined
-            groups = [*rest, joined]
-    return pa.table({"a": pa.array([x[0] for x in links], pa.int64()), "b": pa.array([x[1] for x in links], pa.int64())})
+    first = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
+    links = [(a + i, a + j) for a, b in zip(first, [*first[1:], len(band)]) for i, j in similar_sets([set(x) for x in sets[a:b].to_pylist()])]
+    left, right = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": digest[left], "b": digest[right]})
 
 
 def near_paragraphs(docs: DataFrame, parts: DataFrame) -> DataFrame:
@@ -145,7 +157,9 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     """
     unnamed = F.lit(-(2**63))
     docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), unnamed).alias("id"), F.col(text).alias("text"))
-    parts = _paragraphs(docs)
+    path = fresh_dir(docs.sparkSession, "paragraphs")
+    _paragraphs(docs).drop("shingles").write.parquet(path)
+    parts = docs.sparkSession.read.parquet(path)
     near = settled(near_paragraphs(docs, parts))
     counted = parts.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     grouped = counted.join(near, "digest").groupBy("root").agg(F.min("low").alias("low"), F.max("high").alias("high"))
