@@ -12,6 +12,7 @@ and words that it contains.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Sequence
@@ -30,9 +31,11 @@ DEPTH = 5
 # Marks the start and the end of a text; the byte never occurs in UTF-8.
 EDGE = 0xFF
 # Text per block: the larger, the fewer n-grams and words are listed for several blocks.
-BLOCK_BYTES = 64_000_000
+BLOCK_BYTES = 48_000_000
 # Text whose n-grams are handled at once, and n-grams per task when the context trees are computed.
 PART_BYTES = 2_000_000
+# N-grams a task holds before it adds up the repeated ones.
+MOST_HELD = 3_000_000
 GRAMS_PER_TASK = 400_000
 # Added to every word's count.
 SMOOTHING = 0.1
@@ -165,6 +168,8 @@ def _take_stock(table: pa.Table) -> pa.Table:
         each = [grams(t) for t in texts]
         use = trained[first : first + len(texts)]
         found.append(_count(np.concatenate(each), np.repeat(use, [len(g) for g in each]).astype(np.int64)))
+        if sum(len(g) for g, _ in found) > MOST_HELD:
+            found = [_count(*map(np.concatenate, zip(*found)))]
         for text, count in zip(texts, use):
             tokens = [*text.split(), b""]  # the empty word is the end
             words.update(tokens if count else dict.fromkeys(tokens, 0))
@@ -186,7 +191,7 @@ def _score(docs: pa.Table, known: pa.Table, train_tokens: int, distinct: int) ->
     table = known.filter(known["word"].is_valid())
     count = dict(zip(table["word"].to_pylist(), table["n"].to_pylist()))
     whole = train_tokens + SMOOTHING * (distinct + 1)
-    log = {w: float(np.log10((c + SMOOTHING) / whole)) for w, c in count.items()}
+    log = {c: math.log10((c + SMOOTHING) / whole) for c in set(count.values())}
     rows = []
     for _, texts in _parts(docs["body"]):
         each = [grams(t) for t in texts]
@@ -194,8 +199,8 @@ def _score(docs: pa.Table, known: pa.Table, train_tokens: int, distinct: int) ->
         sums = np.add.reduceat(value[np.searchsorted(gram, np.concatenate(each))], ends - [len(g) for g in each]).tolist()
         for text, score in zip(texts, sums):
             tokens = [*text.split(), b""]
-            base = sum(map(log.__getitem__, tokens))
-            rows.append((len(tokens), sum(count[t] > 0 for t in tokens), base, score, -score / np.log10(2) / (len(text) + 1)))
+            seen = [count[t] for t in tokens]
+            rows.append((len(tokens), sum(c > 0 for c in seen), sum(map(log.__getitem__, seen)), score, -score / np.log10(2) / (len(text) + 1)))
     columns = [pa.array(c) for c in zip(*rows)]
     names = ["n_tokens", "n_known", "base_score", "score", "bits_per_byte"]
     return pa.table([*(docs[c] for c in ("doc_id", "held_out")), *columns], ["doc_id", "held_out", *names])
