@@ -185,15 +185,17 @@ def _text_hash(text: str):
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the least id (rows without an id come last)."""
     found = near_duplicates(docs, text, doc_id, **options)
-    key = F.struct(F.col("doc_id").isNull().alias("_none"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_text"))
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash")
     rows = found.groupBy("group", key.alias("key")).agg(F.count("*").alias("rows"))
     stay = settled(rows.groupBy("group").agg(F.min(F.struct("key", "rows")).alias("first")).select("first.key.*", "first.rows"))
-    keys = ["_none", "_id", "_text"]
-    kept = docs.select(
-        "*", F.col(doc_id).isNull().alias("_none"), F.coalesce(doc_id, F.lit(0)).alias("_id"), _text_hash(text).alias("_text")
-    ).join(stay.select(keys), keys, "left_semi")
+    keys = ["none", "id", "text_hash"]
+    packed = docs.select(
+        F.struct("*").alias("row"), F.col(doc_id).isNull().alias("none"), F.coalesce(doc_id, F.lit(0)).alias("id"),
+        _text_hash(text).alias("text_hash"),
+    )
+    kept = packed.join(stay.select(keys), keys, "left_semi")
     repeated = stay.agg(F.max("rows")).first()[0] or 0
-    return (kept.dropDuplicates(keys) if repeated > 1 else kept).drop(*keys)
+    return (kept.dropDuplicates(keys) if repeated > 1 else kept).select("row.*")
 
 
 def documents_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
