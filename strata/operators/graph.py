@@ -3,32 +3,41 @@
 Vertices and edges stay distributed; each round is a join of the edge list
 with the current vertex state followed by a group-by, and only one scalar per
 round (a change count or a residual) reaches the driver to decide whether to
-stop. The vertex state is checkpointed each round to the session's
-checkpoint folder when one is set, which keeps plans and lineage short;
-otherwise it is persisted.
+stop. The vertex state is checkpointed each round to the session's shared
+checkpoint folder, which keeps plans and lineage short. Loops run until they
+converge; a given ``max_rounds`` that is too small raises an error.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_root
+
+
+def _rounds(most: int | None) -> Iterator[int]:
+    """1, 2, ...; raises when more than ``most`` rounds are asked for."""
+    for n in count(1):
+        if most is not None and n > most:
+            raise RuntimeError(f"not converged after {most} rounds")
+        yield n
+
 
 def _settle(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Materialise one round's state and release the previous one."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        out = df.checkpoint(eager=True)
-    else:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out.count()
+    checkpoint_root(df.sparkSession)
+    out = df.checkpoint(eager=True)
     if previous is not None:
         previous.unpersist()
     return out
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint (or persist) ``df`` once so that later uses do not recompute it."""
+    """Checkpoint ``df`` once so that later uses do not recompute it."""
     return _settle(df)
 
 
@@ -37,7 +46,7 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(node, component): the smallest vertex id reachable ignoring edge direction.
 
     Minimum-label propagation: every round each vertex takes the smallest
@@ -47,7 +56,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     links = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = _settle(links.distinct())
     labels = _settle(vertices(edges).select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -65,7 +74,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int | None = None
 ) -> DataFrame:
     """(node, rank) of a weighted directed graph; ranks sum to 1.
 
@@ -83,7 +92,7 @@ def pagerank(
     n = info.count()
     state = _settle(info.withColumn("rank", F.lit(1.0 / n)))
     dangling = state.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0))).first()[0]
-    for _ in range(max_rounds):
+    for _ in _rounds(max_rounds):
         flow = norm.join(state.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
@@ -108,7 +117,7 @@ def pagerank(
     return state.select("node", "rank")
 
 
-def bfs_hops(edges: DataFrame, source, max_rounds: int = 10000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source, max_rounds: int | None = None) -> DataFrame:
     """(node, hops): fewest directed edges from ``source`` to each reachable vertex.
 
     Each round expands only the newest frontier and drops vertices already
@@ -120,7 +129,7 @@ def bfs_hops(edges: DataFrame, source, max_rounds: int = 10000) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
     frontier = _settle(spark.createDataFrame([(source, 0)], f"node {node_type}, hops int"))
     reached = frontier
-    for depth in range(1, max_rounds + 1):
+    for depth in _rounds(max_rounds):
         step = frontier.select(F.col("node").alias("src")).join(links, "src").select(
             F.col("dst").alias("node")
         ).distinct().join(reached.select("node"), "node", "left_anti").withColumn("hops", F.lit(depth))

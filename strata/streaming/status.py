@@ -49,14 +49,17 @@ def unique(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
+def lateness_micros() -> F.Column:
+    return F.unix_micros("received_at") - F.unix_micros("event_time")
+
+
 def lateness_seconds() -> F.Column:
-    micros = F.unix_micros("received_at") - F.unix_micros("event_time")
-    return F.floor(micros / F.lit(1_000_000)).cast("long")
+    return F.floor(lateness_micros() / F.lit(1_000_000)).cast("long")
 
 
 def late_updates(updates: DataFrame) -> DataFrame:
     """Updates received more than six hours after their event."""
-    return unique(updates).where(lateness_seconds() > LATENESS_LIMIT_SECONDS).select(
+    return unique(updates).where(lateness_micros() > LATENESS_LIMIT_SECONDS * 1_000_000).select(
         "update_id", "flight_date", "flight_icao", "event_time", "received_at",
         lateness_seconds().alias("lateness_seconds"),
     )
@@ -70,7 +73,7 @@ def delay_windows(updates: DataFrame) -> DataFrame:
     change.
     """
     on_time = unique(updates).where(
-        (normalized_status(F.col("flight_status")) == "active") & (lateness_seconds() <= LATENESS_LIMIT_SECONDS)
+        (normalized_status(F.col("flight_status")) == "active") & (lateness_micros() <= LATENESS_LIMIT_SECONDS * 1_000_000)
     )
     return (
         on_time.withWatermark("event_time", LATENESS_LIMIT)

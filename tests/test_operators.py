@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,3 +206,12 @@ def test_day_report_sections_agree_with_the_operators(spark, medium):
     assert [r["value"] for r in sorted(by["dep_delay_histogram"], key=lambda r: int(r["item"].split(":")[0]))] == [
         r["count"] for r in analytics.histogram(day, "dep_delay", 20).orderBy("bin").collect()]
     assert len(by["top_dep_airports"]) == 10 and len(by["preview"]) == 5
+
+
+def test_components_follow_a_long_chain_or_raise(spark):
+    from strata.operators.graph import connected_components
+
+    chain = spark.createDataFrame([(i, i + 1) for i in range(6)], "src int, dst int")
+    assert {r["component"] for r in connected_components(chain).collect()} == {0}
+    with pytest.raises(RuntimeError):
+        connected_components(chain, max_rounds=2)

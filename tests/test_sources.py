@@ -185,3 +185,13 @@ def test_fetch_answers_each_request_on_the_executors(spark, tmp_path):
     )
     got = {r["request_id"]: (r["http_status"], r["body"]) for r in fetch(requests, FileTransport(str(tmp_path)), 2).collect()}
     assert got == {1: (200, '{"data": []}'), 2: (404, ""), 3: (502, "<html>bad gateway</html>")}
+
+
+def test_a_body_with_data_is_good_even_beside_an_error(spark):
+    from strata.sources import envelope
+
+    # Made-up response bodies.
+    bodies = ['{"error": null, "data": [{"a": 1}]}', '{"error": {"code": 1}, "data": []}', '{"error": 1}', '{"data": nul']
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id int, body string")
+    reasons = [r["reason"] for r in envelope.judge(pages).orderBy("page_id").collect()]
+    assert reasons == [None, None, "error", "not_json"]
