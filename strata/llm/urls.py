@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +21,8 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 # Chance of following a link, and the total rank below which further steps are ignored.
-DAMPING = 0.7
-LEAST_MASS = 1e-4
-# Steps between two checkpoints.
-STEPS = 6
+DAMPING = 0.6
+LEAST_MASS = 1e-3
 # A host is blocked from this share of distrust in its trust plus distrust.
 BLOCK_FROM = 0.5
 
@@ -80,18 +79,15 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     links = settled(links)
     moving = settled(seeds.select("kind", "host", F.col("weight").alias("rank")))
-    total = moving
-    left = 1.0
-    while left > LEAST_MASS:
-        for _ in range(STEPS):
-            moving = moving.withColumnRenamed("host", "src").join(links, ["kind", "src"]).groupBy("kind", F.col("dst").alias("host")).agg(
+    steps = [moving]
+    while (moving.agg(F.sum("rank")).first()[0] or 0.0) > LEAST_MASS:
+        moving = settled(
+            moving.withColumnRenamed("host", "src").join(links, ["kind", "src"]).groupBy("kind", F.col("dst").alias("host")).agg(
                 F.sum(F.col("rank") * F.col("share") * DAMPING).alias("rank")
             )
-            total = total.union(moving)
-        moving = settled(moving)
-        total = settled(total.groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
-        left = moving.agg(F.sum("rank")).first()[0] or 0.0
-    return total
+        )
+        steps.append(moving)
+    return reduce(DataFrame.union, steps).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url: str = "url", html: str = "html") -> DataFrame:
