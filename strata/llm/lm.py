@@ -32,11 +32,12 @@ DEPTH = 5
 EDGE = 0xFF
 # Text per block: the larger, the fewer n-grams and words are listed for several blocks.
 BLOCK_BYTES = 48_000_000
-# Text whose n-grams are handled at once, and n-grams per task when the context trees are computed.
-PART_BYTES = 2_000_000
+# Text whose n-grams are handled at once, and n-grams per group when the context trees are computed:
+# each n-gram takes some 700 bytes there.
+PART_BYTES = 1_000_000
 # N-grams a task holds before it adds up the repeated ones.
 MOST_HELD = 3_000_000
-GRAMS_PER_TASK = 400_000
+GRAMS_PER_TASK = 50_000
 # Added to every word's count.
 SMOOTHING = 0.1
 
@@ -77,7 +78,7 @@ class Tree:
         byte = (gram & 0xFF)[:, None]
         place = np.arange(8)
         node = (1 << place) | (byte >> (8 - place))
-        bit = (byte >> (7 - place)) & 1
+        bit = ((byte >> (7 - place)) & 1).astype(np.int8)
         ids = ((gram >> 8)[:, None] << 8 | node).ravel()
         ids, self.at = np.unique(ids, return_inverse=True)
         self.bit, self.at = bit, self.at.reshape(bit.shape)
