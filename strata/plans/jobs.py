@@ -3,9 +3,9 @@ publish gated days, quarantine bad rows, store gold marts, merge updates.
 
 Every job takes a :class:`~strata.sources.lake.Lake` and input DataFrames and
 returns a small report DataFrame (one row per day or per record). Jobs are
-idempotent per day: they replace whole day partitions and append a commit
-row only after the day's data is written, so rerunning after a stop at any
-point leaves the same stored data. The lists of days a run touches are
+idempotent per day: they replace whole days and append a commit row only
+after the day's data is written, so rerunning after a stop at any point
+leaves the same stored data. The lists of days a run touches are
 collected to the driver; they hold one entry per day and stay small.
 """
 
@@ -41,21 +41,26 @@ def _pending_days(spark: SparkSession, lake: Lake, pages: DataFrame) -> tuple[li
 
 # --- bronze -------------------------------------------------------------------
 
-def land_pages(spark: SparkSession, lake: Lake, pages: DataFrame) -> DataFrame:
-    """Land the good records of every day of ``pages`` not yet committed in bronze.
+def land_pages(spark: SparkSession, lake: Lake, pages: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Land the good records of every day of ``pages`` (or one ``day``) not yet committed in bronze.
 
     Committed days are skipped and never rewritten. Pending days are written
-    in one job (replacing any half-written files of those days) and then
-    committed. Report: one row per day of ``pages`` with its action and the
-    number of unwrapped records, written or not.
+    in one job and then committed; a day whose pages hold no records is
+    committed empty. A request fetched on several days lands once, with its
+    first good page. Report: one row per day with its action and the number
+    of unwrapped records, written or not.
     """
-    pending, skipped = _pending_days(spark, lake, pages)
-    unwrapped = envelope.records_with_text(pages).select(
+    wanted = pages
+    if day is not None:
+        wanted = pages.where(F.col("ingest_date") == F.lit(day))
+        pages = pages.join(wanted.select("request_id").distinct(), "request_id", "left_semi")
+    pending, skipped = _pending_days(spark, lake, wanted)
+    unwrapped = envelope.records_with_text(pages).where(F.col("ingest_date").isin(pending + skipped)).select(
         "ingest_date", "request_id", "page_id", "record_pos", "fetched_at", "record"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if pending:
-            lake.write_bronze_days(unwrapped.where(F.col("ingest_date").isin(pending)))
+            lake.write_bronze_days(unwrapped.where(F.col("ingest_date").isin(pending)), pending)
             lake.log_commits(spark, "bronze", pending)
         counts = {r[0]: r[1] for r in unwrapped.groupBy("ingest_date").count().collect()}
     finally:
@@ -74,7 +79,7 @@ def quarantine_pages(spark: SparkSession, lake: Lake, pages: DataFrame) -> None:
 
 def landed_records(spark: SparkSession, lake: Lake, days: Sequence[dt.date]) -> DataFrame:
     """Records stored in bronze for ``days``, as landed: ids, position and JSON text."""
-    lines = spark.read.text(lake.path("bronze")).where(F.col("ingest_date").isin(list(days)))
+    lines = lake.bronze_text(spark, days)
     v = F.try_parse_json(F.col("value"))
     raw = F.from_json(F.col("value"), "record string").getField("record")
     return lines.select(
@@ -86,10 +91,10 @@ def landed_records(spark: SparkSession, lake: Lake, days: Sequence[dt.date]) ->
     )
 
 
-def ingest(spark: SparkSession, lake: Lake, pages: DataFrame) -> DataFrame:
-    """Quarantine rejected pages, land uncommitted days, return the records landed now."""
-    quarantine_pages(spark, lake, pages)
-    report = land_pages(spark, lake, pages)
+def ingest(spark: SparkSession, lake: Lake, pages: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """Quarantine rejected pages, land uncommitted days (or one ``day``), return the records landed now."""
+    quarantine_pages(spark, lake, pages if day is None else pages.where(F.col("ingest_date") == F.lit(day)))
+    report = land_pages(spark, lake, pages, day)
     landed = [r[0] for r in report.where(F.col("action") == "landed").collect()]
     if not landed:
         return spark.createDataFrame([], "ingest_date date, request_id bigint, page_id bigint, "
@@ -131,9 +136,12 @@ def refine(
     lake: Lake,
     bronze: DataFrame,
     policy: FillPolicy = flights.DEFAULT_POLICY,
+    days: Sequence[dt.date] = (),
 ) -> DataFrame:
     """Flatten, fill, report and gate typed bronze rows, publishing clean days.
 
+    A day named in ``days`` that has no rows is reported, and published empty.
+
     The cleaned rows are persisted (memory, spilling to disk) so the raw
     records are parsed once for the report, the gate and the write; a lost
     executor's blocks are recomputed from the same deterministic lineage.
@@ -153,9 +161,10 @@ def refine(
             "ingest_date", "input_rows", sum((F.col(c) for c in S.FLAT_COLUMNS), F.lit(0)).alias("null_cells")
         ).collect()
         per_day.unpersist()
-        passing = sorted(r["ingest_date"] for r in summary if r["null_cells"] == 0)
+        empty = set(days) - {r["ingest_date"] for r in summary}
+        passing = sorted(empty | {r["ingest_date"] for r in summary if r["null_cells"] == 0})
         if passing:
-            lake.overwrite_silver(cleaned.where(F.col("ingest_date").isin(passing)))
+            lake.overwrite_silver(cleaned.where(F.col("ingest_date").isin(passing)), passing)
             lake.log_commits(spark, "silver", passing)
     finally:
         cleaned.unpersist()
@@ -164,7 +173,7 @@ def refine(
          r["input_rows"] if r["null_cells"] == 0 else 0)
         for r in summary
     ]
-    return spark.createDataFrame(rows, REFINE_REPORT)
+    return spark.createDataFrame(rows + [(d, 0, 0, True, 0) for d in sorted(empty)], REFINE_REPORT)
 
 
 def ready_days(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -181,12 +190,18 @@ def ready_days_from_log(log: DataFrame) -> DataFrame:
     return bronze.join(silver, "ingest_date", "left_anti")
 
 
-def backfill(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Refine every ready day; days finished before a stop are no longer ready."""
+def backfill(spark: SparkSession, lake: Lake, days_at_once: int = 7) -> DataFrame:
+    """Refine every ready day, ``days_at_once`` at a time.
+
+    Each group is committed before the next begins, so a restart after a stop
+    redoes one group at most.
+    """
     days = _days(ready_days(spark, lake))
-    if not days:
-        return spark.createDataFrame([], REFINE_REPORT)
-    return refine(spark, lake, lake.read_bronze(spark, days))
+    report = spark.createDataFrame([], REFINE_REPORT)
+    for i in range(0, len(days), days_at_once):
+        group = days[i : i + days_at_once]
+        report = report.union(refine(spark, lake, lake.read_bronze(spark, group), days=group))
+    return report
 
 
 def refine_committed(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -210,7 +225,7 @@ def daily_run(spark: SparkSession, lake: Lake, pages: DataFrame, day: dt.date) -
 
     schema = "run_day date, bronze_committed boolean, bronze_rows bigint, silver_published boolean, silver_rows bigint"
     if not committed("bronze"):
-        ingest(spark, lake, pages.where(F.col("ingest_date") == F.lit(day)))
+        ingest(spark, lake, pages, day)
     if not committed("bronze"):
         return spark.createDataFrame([(day, False, 0, False, 0)], schema)
     report = refine(spark, lake, lake.read_bronze(spark, [day])).collect()
@@ -237,12 +252,13 @@ def quarantine_invalid(spark: SparkSession, lake: Lake, bronze: DataFrame) -> Da
         reason = F.when(F.col(c).isNull(), F.lit(f"missing_{c}")).otherwise(reason)
     marked = flights.clean(flat.withColumn("reason", reason)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lake.overwrite_silver(marked.where(F.col("reason").isNull()))
-        lake.overwrite_table_days(marked.where(F.col("reason").isNotNull()), "quarantine", "rows")
         counts = marked.groupBy("ingest_date").agg(
             F.count_if(F.col("reason").isNull()).alias("valid"),
             F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
         ).collect()
+        days = [r["ingest_date"] for r in counts]
+        lake.replace_days(marked.where(F.col("reason").isNotNull()), "quarantine/rows", days=days)
+        lake.overwrite_silver(marked.where(F.col("reason").isNull()), days)
     finally:
         marked.unpersist()
     return spark.createDataFrame([tuple(r) for r in counts], "ingest_date date, valid bigint, quarantined bigint")
@@ -293,36 +309,32 @@ def publish_gold(spark: SparkSession, lake: Lake, silver: DataFrame) -> DataFram
 
 # --- merge -----------------------------------------------------------------------
 
-def upsert_latest(spark: SparkSession, lake: Lake, bronze: DataFrame, staging: str) -> DataFrame:
+def upsert_latest(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFrame:
     """Merge each flight's latest record into silver by (UTC flight day, flight ICAO).
 
     Target rows whose key has a source row are replaced by that one row;
     source keys without a target row are inserted; all other rows stay as
     they are (target rows with flight_icao 'Unknown' never match). Only the
-    day partitions holding a replaced row or receiving a source row are
-    rewritten: the new content of those days is first written to ``staging``
-    and then swapped in with one partition-overwrite commit, followed by one
-    commit-log entry.
+    days that lose or gain a row are rewritten, and all of them become
+    current in one step. A merge does not mark days as refined.
     """
     keys = ["_day", "_icao"]
-    src = _latest_clean_rows(bronze)
-    src_keys = src.select(F.to_date("flight_date").alias("_day"), F.col("flight_icao").alias("_icao")).distinct()
-    target = lake.read_silver(spark).select(
-        "*", F.to_date("flight_date").alias("_day"), F.col("flight_icao").alias("_icao")
-    )
-    never_matches = F.col("flight_icao") == S.UNKNOWN_TEXT
-    replaced = target.where(~never_matches).join(src_keys, keys, "left_semi")
-    # Days that lose a replaced row or gain a source row; one row per day.
-    touched = replaced.select("ingest_date").union(src.select("ingest_date")).distinct()
-    in_touched = target.join(touched, "ingest_date", "left_semi")
-    kept = in_touched.where(never_matches).unionByName(
-        in_touched.where(~never_matches).join(src_keys, keys, "left_anti")
-    )
-    new_days = kept.select(*S.SILVER_COLUMNS).unionByName(src.select(*S.SILVER_COLUMNS))
-    new_days.write.mode("overwrite").partitionBy("ingest_date").parquet(staging)
-    days = _days(spark.read.parquet(staging))
-    lake.overwrite_silver(spark.read.parquet(staging))
-    lake.log_commits(spark, "silver", days)
+    src = _latest_clean_rows(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        src_keys = src.select(F.to_date("flight_date").alias("_day"), F.col("flight_icao").alias("_icao")).distinct()
+        target = lake.read_silver(spark).select(
+            "*", F.to_date("flight_date").alias("_day"), F.col("flight_icao").alias("_icao")
+        )
+        never_matches = F.col("flight_icao") == S.UNKNOWN_TEXT
+        replaced = target.where(~never_matches).join(src_keys, keys, "left_semi")
+        touched = _days(replaced.select("ingest_date").union(src.select("ingest_date")))
+        in_touched = target.where(F.col("ingest_date").isin(touched))
+        kept = in_touched.where(never_matches).unionByName(
+            in_touched.where(~never_matches).join(src_keys, keys, "left_anti")
+        )
+        lake.overwrite_silver(kept.select(*S.SILVER_COLUMNS).unionByName(src.select(*S.SILVER_COLUMNS)), touched)
+    finally:
+        src.unpersist()
     return lake.read_silver(spark)
 
 

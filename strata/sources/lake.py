@@ -2,24 +2,30 @@
 
 Layout under one root folder::
 
-    bronze/ingest_date=YYYY-MM-DD/   JSON Lines, one landed record per line
-    silver/ingest_date=YYYY-MM-DD/   Parquet, the flat cleaned rows
-    gold/<mart>/ingest_date=.../     Parquet, one table per mart
-    quarantine/<name>/ingest_date=.../ rows or pages set aside, with a reason
-    reports/<name>/ingest_date=.../  per-day reports (e.g. null counts)
+    bronze/version=V/ingest_date=D/  JSON Lines, one landed record per line
+    silver/version=V/ingest_date=D/  Parquet, the flat cleaned rows
+    quarantine/rows/version=V/...    invalid rows, with a reason
+    quarantine/pages/ingest_date=D/  rejected pages, with a reason
+    gold/<mart>/ingest_date=D/       Parquet, one table per mart
+    reports/<name>/ingest_date=D/    per-day reports (e.g. null counts)
+    _versions/                       which version of each table's day is current, append-only
     _commits/                        Parquet commit log, append-only
 
 A layer-day is *committed* when the commit log holds a row for it with
-``has_success`` true; data files without such a row do not count. Writers
-replace whole day partitions (dynamic partition overwrite), so a rerun or a
-restart after a stop rewrites an unfinished day cleanly and never touches
-days it does not write. A commit row is appended only after the write that it
-covers has finished. One writer per lake is assumed.
+``has_success`` true; data files without such a row do not count.
+
+Bronze, silver and quarantined rows are versioned: a write puts its files in a
+new folder, then one appended file in ``_versions`` makes them current for all
+its days at once, days left without rows included. A write that stops before
+that changes nothing, and its files are never read. Files of replaced versions
+stay until an operator removes them. The other tables replace whole day
+partitions. One writer per lake is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -44,6 +50,15 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType(), False),
+        T.StructField("table", T.StringType(), False),
+        T.StructField("ingest_date", T.DateType(), False),
+        T.StructField("version", T.StringType(), True),  # null: the day has no rows
+    ]
+)
+
 # Typed bronze rows: provenance columns, then the declared nested record.
 BRONZE_COLUMNS = ["ingest_date", "request_id", "fetched_at"] + [f.name for f in S.RECORD_SCHEMA.fields]
 
@@ -148,11 +163,16 @@ class Lake:
 
     # --- commit log ---------------------------------------------------------
 
-    def commits(self, spark: SparkSession) -> DataFrame:
+    def _log(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         try:
-            return spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
-        except AnalysisException:
-            return spark.createDataFrame([], COMMIT_SCHEMA)
+            return spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
+    def commits(self, spark: SparkSession) -> DataFrame:
+        return self._log(spark, "_commits", COMMIT_SCHEMA)
 
     def committed_days(self, spark: SparkSession, layer: str) -> DataFrame:
         """Days of ``layer`` with a successful commit, with the latest commit time."""
@@ -179,30 +199,73 @@ class Lake:
             self.path("_commits")
         )
 
+    # --- versioned tables -------------------------------------------------------
+
+    def replace_days(self, rows: DataFrame, table: str, fmt: str = "parquet", days: Iterable[dt.date] = ()) -> None:
+        """Replace the days present in ``rows``, and all of ``days``, in one atomic step.
+
+        A day of ``days`` that has no rows is empty afterwards.
+        """
+        spark, version = rows.sparkSession, f"v{uuid.uuid4().hex}"
+        path = self.path(table, f"version={version}")
+        _overwrite_days(rows, path, fmt)
+        # Only the folder names matter here, so no file's columns are read.
+        stored = spark.read.format("binaryFile").load(path)
+        filled = {r[0] for r in stored.select("ingest_date").distinct().collect()} if "ingest_date" in stored.columns else set()
+        seq = (self._log(spark, "_versions", VERSION_SCHEMA).agg(F.max("seq")).first()[0] or 0) + 1
+        log = [(seq, table, d, version if d in filled else None) for d in sorted(filled | set(days))]
+        if log:
+            spark.createDataFrame(log, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_versions"))
+
+    def current(self, spark: SparkSession, table: str, days: Sequence[dt.date] | None = None) -> Column | None:
+        """Partition filter for the current files of a versioned table, or null when it has no rows."""
+        log = self._log(spark, "_versions", VERSION_SCHEMA).where(F.col("table") == table)
+        if days is not None:
+            log = log.where(days_in("ingest_date", days))
+        latest = log.groupBy("ingest_date").agg(F.max_by("version", "seq").alias("version"))
+        by_version: dict[str, list[dt.date]] = {}
+        for day, version in latest.where("version is not null").collect():  # one row per day
+            by_version.setdefault(version, []).append(day)
+        chosen = None
+        for version, its_days in by_version.items():
+            one = (F.col("version") == version) & days_in("ingest_date", its_days)
+            chosen = one if chosen is None else chosen | one
+        return chosen
+
     # --- bronze ---------------------------------------------------------------
 
-    def write_bronze_days(self, landed: DataFrame) -> None:
-        """Write the days present in ``landed`` as JSON Lines, replacing those days' files only."""
-        _overwrite_days(bronze_lines(landed), self.path("bronze"), "text")
+    def write_bronze_days(self, landed: DataFrame, days: Iterable[dt.date] = ()) -> None:
+        """Write the days present in ``landed`` as JSON Lines, replacing those days and ``days`` only."""
+        self.replace_days(bronze_lines(landed), "bronze", "text", days)
+
+    def bronze_text(self, spark: SparkSession, days: Sequence[dt.date] | None = None) -> DataFrame:
+        """Current JSON Lines (ingest_date, value), of committed days or not."""
+        current = self.current(spark, "bronze", days)
+        if current is None:
+            return spark.createDataFrame([], "ingest_date date, value string")
+        return spark.read.text(self.path("bronze")).where(current).select("ingest_date", "value")
 
     def read_bronze(self, spark: SparkSession, days: Sequence[dt.date] | None = None,
                     committed_only: bool = True) -> DataFrame:
         """Typed bronze rows of committed days (optionally only ``days``)."""
-        lines = spark.read.text(self.path("bronze"))
-        if days is not None:
-            lines = lines.where(F.col("ingest_date").isin(list(days)))
+        lines = self.bronze_text(spark, days)
         if committed_only:
             lines = lines.join(self.committed_days(spark, "bronze").select("ingest_date"), "ingest_date", "left_semi")
         return parse_bronze_lines(lines)
 
     # --- silver ---------------------------------------------------------------
 
-    def overwrite_silver(self, rows: DataFrame) -> None:
-        """Replace the silver days present in ``rows`` (flat cleaned rows with ingest_date)."""
-        _overwrite_days(rows.select(*S.SILVER_COLUMNS), self.path("silver"), "parquet")
+    def overwrite_silver(self, rows: DataFrame, days: Iterable[dt.date] = ()) -> None:
+        """Replace the silver days present in ``rows`` (flat cleaned rows with ingest_date), and ``days``."""
+        self.replace_days(rows.select(*S.SILVER_COLUMNS), "silver", days=days)
 
     def read_silver(self, spark: SparkSession, day: dt.date | None = None) -> DataFrame:
-        return read_silver(spark, self.path("silver"), day)
+        current = self.current(spark, "silver", None if day is None else [day])
+        if current is None:
+            return spark.createDataFrame([], S.SILVER_SCHEMA)
+        stored = spark.read.parquet(self.path("silver"))
+        check_schema(stored.schema, S.SILVER_SCHEMA)
+        return stored.where(current).select(*S.SILVER_COLUMNS)
 
     # --- other tables ---------------------------------------------------------
 

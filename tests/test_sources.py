@@ -195,3 +195,96 @@ def test_a_body_with_data_is_good_even_beside_an_error(spark):
     pages = spark.createDataFrame(list(enumerate(bodies)), "page_id int, body string")
     reasons = [r["reason"] for r in envelope.judge(pages).orderBy("page_id").collect()]
     assert reasons == [None, None, "error", "not_json"]
+
+
+def _bronze(spark, lake, day, n):
+    """Typed rows of ``n`` made-up flights of one day."""
+    lake.write_bronze_days(_landed(spark, day, n))
+    lake.log_commits(spark, "bronze", [day])
+    return lake.read_bronze(spark, [day]).withColumn("flight_date", F.lit(dt.datetime(2024, 3, 1)))
+
+
+def _days_stored(spark, lake):
+    return {r["ingest_date"]: r["count"] for r in lake.read_silver(spark).groupBy("ingest_date").count().collect()}
+
+
+def test_a_merge_that_empties_a_day_leaves_each_flight_once(spark, lake):
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    lake.overwrite_silver(flights.clean(flights.flat_records(_bronze(spark, lake, d1, 2))))
+    newer = _bronze(spark, lake, d2, 2)
+    jobs.upsert_latest(spark, lake, newer)
+    assert _days_stored(spark, lake) == {d2: 2}
+    jobs.upsert_latest(spark, lake, newer)
+    assert _days_stored(spark, lake) == {d2: 2}
+    # A merge is no refinement: both days still wait for one.
+    assert {r["ingest_date"] for r in jobs.ready_days(spark, lake).collect()} == {d1, d2}
+
+
+def test_a_day_whose_rows_all_turn_invalid_keeps_no_old_rows(spark, lake):
+    day = dt.date(2024, 3, 1)
+    rows = _bronze(spark, lake, day, 2)
+    lake.overwrite_silver(flights.clean(flights.flat_records(rows)))
+    report = jobs.quarantine_invalid(spark, lake, rows).first()  # the rows have no scheduled times
+    assert (report["valid"], report["quarantined"]) == (0, 2)
+    assert _days_stored(spark, lake) == {}
+
+
+def test_rows_of_a_stopped_landing_never_count(spark, lake):
+    day = dt.date(2024, 3, 1)
+    lake.write_bronze_days(_landed(spark, day, 3))  # stopped before its commit
+    pages = spark.createDataFrame(
+        [(1, 1, day, dt.datetime(2024, 3, 1, 8), 200, '{"data": []}')],
+        "page_id bigint, request_id bigint, ingest_date date, fetched_at timestamp, http_status int, body string",
+    )
+    assert jobs.land_pages(spark, lake, pages).first()["records"] == 0
+    assert lake.read_bronze(spark).count() == 0
+
+
+def test_a_write_stopped_before_it_is_published_changes_nothing(spark, lake, monkeypatch):
+    day = dt.date(2024, 3, 1)
+    rows = flights.clean(flights.flat_records(_bronze(spark, lake, day, 3)))
+    lake.overwrite_silver(rows)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(lake), "_log", stop)
+        with pytest.raises(RuntimeError):
+            lake.overwrite_silver(rows.limit(1))
+    assert _days_stored(spark, lake) == {day: 3}
+
+
+def test_backfill_resumes_after_the_last_finished_group(spark, lake, monkeypatch):
+    days = [dt.date(2024, 3, d) for d in (1, 2, 3)]
+    for day in days[:2]:
+        lake.write_bronze_days(_landed(spark, day, 2))
+    lake.log_commits(spark, "bronze", days)  # the third day has no rows
+    # The made-up rows lack most fields; fill those that the default policy leaves null.
+    when = dt.datetime(2024, 3, 1)
+    whole = lambda df: df.withColumns({
+        "flight_date": F.lit(when),
+        **{end: F.col(end).withField("scheduled", F.lit(when)).withField("estimated", F.lit(when)) for end in ("departure", "arrival")},
+    })
+    read, refine, done = type(lake).read_bronze, jobs.refine, []
+    monkeypatch.setattr(type(lake), "read_bronze", lambda self, spark, days: whole(read(self, spark, days)))
+
+    def refine_once(*args, **kwargs):
+        if done:
+            raise RuntimeError("stopped")
+        done.append(kwargs["days"])
+        return refine(*args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "refine", refine_once)
+        with pytest.raises(RuntimeError):
+            jobs.backfill(spark, lake, days_at_once=1)
+
+    def files():
+        return lake.read_silver(spark, days[0]).select(F.input_file_name()).distinct().collect()
+
+    before = files()
+    report = {r["ingest_date"]: (r["published"], r["silver_rows"]) for r in jobs.backfill(spark, lake, days_at_once=1).collect()}
+    assert report == {days[1]: (True, 2), days[2]: (True, 0)}
+    assert files() == before
+    assert jobs.ready_days(spark, lake).count() == 0
