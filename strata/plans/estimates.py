@@ -16,6 +16,9 @@ from strata.session import use_utc
 from strata.sources.tables import read_table
 
 
+COPIES_PER_BLOCK = 10_000
+
+
 def _records(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, root, "flight_records")
@@ -60,16 +63,31 @@ def approx_top_routes(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return counts.orderBy(F.col("approx_count").desc(), "dep_iata", "arr_iata").limit(k)
 
 
-def stratified_flight_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """About ``fraction`` of the flat rows, each row kept independently.
+def sample_rows(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row of ``rows`` independently with probability ``fraction``, whatever their order and partitions.
 
-    Independent Bernoulli draws sample every airline group at the same rate,
-    so the sample is stratified by airline without knowing the groups in
-    advance. It runs inside the scan (no shuffle) and is repeatable for the
-    same seed over the same input files and split settings.
+    Rows have no identity but their content, so the copies of each distinct
+    row are counted, and every copy is drawn by a hash of the seed, the
+    content and the copy's number. Only digests and counts are shuffled to
+    decide; the few drawn digests are then joined back.
     """
-    flat = flights.flat_records(_records(spark, root))
-    return flat.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # Hashes skip nulls; the flags tell a null before a value from one after it.
+    digest = F.xxhash64(*rows.columns, *[F.isnull(c) for c in rows.columns])
+    marked = rows.withColumn("_digest", digest)
+    # Copies are numbered in blocks, so a row repeated billions of times needs no array of that length.
+    blocks = marked.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_digest", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(COPIES_PER_BLOCK))).alias("_from")
+    )
+    copies = F.sequence("_from", F.least(F.col("_from") + COPIES_PER_BLOCK, "_n") - 1)
+    drawn = F.size(F.filter(copies, lambda k: F.pmod(F.xxhash64(F.lit(seed), "_digest", k), F.lit(10**9)) < fraction * 10**9))
+    drawn = blocks.withColumn("_drawn", drawn).where("_drawn > 0").groupBy("_digest").agg(F.sum("_drawn").cast("int").alias("_drawn"))
+    one_each = marked.join(drawn, "_digest").dropDuplicates(["_digest"])
+    return one_each.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_drawn"))).select(*rows.columns)
+
+
+def stratified_flight_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """About ``fraction`` of the flat rows of every airline, the same ones for the same seed."""
+    return sample_rows(flights.flat_records(_records(spark, root)), fraction, seed)
 
 
 APPROX_TOP_ROUTES_SQL = """SELECT departure.iata AS dep_iata, arrival.iata AS arr_iata, count(*)::BIGINT AS approx_count

@@ -192,8 +192,8 @@ def departures_per_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# IANA zone names known to the time-zone database; pseudo-entries excluded.
-KNOWN_ZONES = sorted(z for z in zoneinfo.available_timezones() if z not in ("Factory", "localtime"))
+# IANA zone names known to the time-zone database; pseudo-entries and a name that Java lacks (ROC) excluded.
+KNOWN_ZONES = sorted(z for z in zoneinfo.available_timezones() if z not in ("Factory", "localtime", "ROC"))
 
 
 def local_departure_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -270,11 +270,18 @@ GOLD_MARTS = ["flights_per_airline", "flights_per_status", "flights_per_dep_airp
               "avg_dep_delay_by_airline", "top_dep_airports"]
 
 
-def gold_marts(silver: DataFrame, top: int = 10) -> dict[str, DataFrame]:
-    """Per-day chart data from silver rows: (ingest_date, group_value, value) per mart."""
+def gold_groups(silver: DataFrame) -> DataFrame:
+    """Silver rows and departure delays counted by everything the marts group by."""
+    return silver.groupBy("ingest_date", "airline_name", "flight_status", "dep_airport").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("dep_delay").alias("delay"), F.count("dep_delay").alias("delays")
+    )
+
+
+def gold_marts(groups: DataFrame, top: int = 10) -> dict[str, DataFrame]:
+    """Per-day chart data from :func:`gold_groups`: (ingest_date, group_value, value) per mart."""
     def counts(col: str) -> DataFrame:
-        return silver.groupBy("ingest_date", F.col(col).alias("group_value")).agg(
-            F.count(F.lit(1)).cast("double").alias("value")
+        return groups.groupBy("ingest_date", F.col(col).alias("group_value")).agg(
+            F.sum("rows").cast("double").alias("value")
         )
 
     ranked = counts("dep_airport")
@@ -283,8 +290,8 @@ def gold_marts(silver: DataFrame, top: int = 10) -> dict[str, DataFrame]:
         "flights_per_airline": counts("airline_name"),
         "flights_per_status": counts("flight_status"),
         "flights_per_dep_airport": counts("dep_airport"),
-        "avg_dep_delay_by_airline": silver.groupBy("ingest_date", F.col("airline_name").alias("group_value")).agg(
-            F.avg("dep_delay").cast("double").alias("value")
+        "avg_dep_delay_by_airline": groups.groupBy("ingest_date", F.col("airline_name").alias("group_value")).agg(
+            F.try_divide(F.sum("delay"), F.sum("delays")).alias("value")
         ),
         "top_dep_airports": ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).drop("_r"),
     }
@@ -293,13 +300,18 @@ def gold_marts(silver: DataFrame, top: int = 10) -> dict[str, DataFrame]:
 def publish_gold(spark: SparkSession, lake: Lake, silver: DataFrame) -> DataFrame:
     """Write each mart as its own gold table by ingest_date, replacing only the days recomputed.
 
+    Silver is read once: all marts come from the same grouped counts.
     Returns the stored rows of those days as (mart, ingest_date, group_value, value).
     """
-    marts = gold_marts(silver)
-    days = _days(silver)
+    groups = gold_groups(silver).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = _days(groups)
+        for name, rows in gold_marts(groups).items():
+            lake.overwrite_table_days(rows, "gold", name)
+    finally:
+        groups.unpersist()
     out = None
-    for name, rows in marts.items():
-        lake.overwrite_table_days(rows, "gold", name)
+    for name in GOLD_MARTS:
         stored = lake.read_table(spark, "gold", name).where(F.col("ingest_date").isin(days)).select(
             F.lit(name).alias("mart"), "ingest_date", "group_value", "value"
         )

@@ -48,6 +48,17 @@ def test_sample_rate_per_airline_and_repeatable(spark, medium):
         assert abs(kept.get(g, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
 
 
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(20_000).select((F.col("id") % 7000).alias("a"), F.when(F.col("id") % 2 == 0, "x").alias("b"))
+    same = spark.range(25_000).select(F.lit(-1).cast("long").alias("a"), F.lit("y").alias("b"))  # one row, often repeated
+    rows = rows.union(same)
+    first = estimates.sample_rows(rows.repartition(3), 0.1, 5).collect()
+    assert sorted(map(repr, first)) == sorted(map(repr, estimates.sample_rows(rows.coalesce(1), 0.1, 5).collect()))
+    assert sorted(map(repr, first)) != sorted(map(repr, estimates.sample_rows(rows, 0.1, 6).collect()))
+    for n, kept in ((20_000, sum(r["a"] >= 0 for r in first)), (25_000, sum(r["a"] < 0 for r in first))):
+        assert abs(kept - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 1
+
+
 def _small_edges(spark):
     rows = [("A", "B", 3), ("B", "C", 1), ("C", "A", 2), ("D", "E", 1), ("B", "F", 1)]
     return spark.createDataFrame(rows, "src string, dst string, w long")
