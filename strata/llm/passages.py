@@ -1,33 +1,42 @@
 """Removing passages that repeat across documents: MinHash banding of paragraphs, exact Jaccard, components.
 
 Passages are copied into the middle of other text, so line breaks don't mark
-them. Paragraphs are therefore cut where the text itself says so: at words
-whose five-word shingle has the least hash for some distance. Equal passages
-get equal cuts wherever they stand.
+them. Paragraphs are therefore placed where the text itself says so: around
+words whose five-word shingle has the least hash for some distance. Equal
+passages get equal places wherever they stand. Short pieces between and around
+these places find equal text; paragraphs of 50 words around the pieces that
+repeat also find passages with changed words, and the words where they end.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.llm.components import components
-from strata.llm.rows import settled, with_text_columns
+from strata.llm.rows import settled, slices
 from strata.session import fresh_dir
 from strata.sources.tables import read_table
 
 SHINGLE = 5
-# No two cuts are farther apart than this, so 51 shared words hold whole paragraphs.
+# No two cuts are farther apart than this, so 22 shared words hold a common cut.
 LONGEST = 18
+# Words of the pieces before and after each cut: one of the two lies inside any 25 shared words.
+BLOCK = 15
+# One changed word leaves paragraphs of this many words a Jaccard similarity of 41 / 51 = 0.804.
+# Those that similar always share 25 words in a row, so only paragraphs around repeated pieces count.
+PARAGRAPH = 50
+# Paragraphs begin so many words apart before a cut: 60 shared words hold a whole one.
+STEP = 10
 # One minimum per band: paragraphs with a Jaccard similarity of 0.8 share one of two with a
-# chance of 1 - 0.2 ** 2 = 0.96, and a repeated passage has several paragraphs.
+# chance of 1 - 0.2 ** 2 = 0.96. A passage has a paragraph for each of its cuts, hashed independently.
 BANDS = 2
 SIMILARITY = 0.8
 # Repeated paragraphs with at most this many words between them form one passage, which is
@@ -36,11 +45,6 @@ JOIN_WORDS = 6
 LEAST_WORDS = 20
 BUCKETS = 512
 
-PARTS = T.StructType([T.StructField("parts", T.ArrayType(T.StructType([
-    T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("digest", T.LongType()),
-    T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("shingles", T.ArrayType(T.IntegerType())),
-])))])
-
 
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
@@ -57,38 +61,95 @@ def _sliding(h: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def cut(text: bytes, shingles: bool = False) -> list[dict]:
-    """The paragraphs of a text from five words on: word offsets, a digest of the content, MinHash bands."""
+def _shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every five-word shingle, and which of them are cuts: the least of any ``LONGEST`` neighbours."""
     words = text.lower().split()
-    n = len(words) - SHINGLE + 1
-    if n < 1:
-        return []
+    n = max(0, len(words) - SHINGLE + 1)
     code = _mix(np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(1))
     h = np.zeros(n, np.uint64)
-    for i in range(SHINGLE):
+    for i in range(SHINGLE if n else 0):
         h = _mix(h + code[i : n + i])
-    cuts = np.zeros(0, np.int64)
-    if n > LONGEST:
-        # A shingle is a cut if it is the least of any LONGEST neighbours.
-        least = _sliding(h, LONGEST, np.minimum)
-        padded = np.concatenate([np.zeros(LONGEST - 1, np.uint64), least, np.zeros(LONGEST - 1, np.uint64)])
-        cuts = np.flatnonzero(_sliding(padded, LONGEST, np.maximum) == h)
-    edges = np.unique(np.concatenate([[0], cuts, [len(words)]]))
-    start, end = edges[:-1], edges[1:]
-    long = end - start >= SHINGLE
-    start, end = start[long], end[long]
-    if not len(start):
-        return []
-    spans = np.stack([start, end - SHINGLE + 1], axis=1).ravel()
-    ended = lambda values, pick, last: pick.reduceat(np.append(values, last), spans)[::2]
-    digest = ended(_mix(h), np.add, np.uint64(0))
-    bands = [ended(_mix(h + np.uint64(b + 1)), np.minimum, np.uint64(2**64 - 1)) for b in range(BANDS)]
-    rows = zip(start.tolist(), end.tolist(), digest.view(np.int64).tolist(), np.stack(bands, 1).view(np.int64).tolist())
-    low = (h >> np.uint64(33)).astype(np.int64).tolist() if shingles else None
-    return [
-        {"start": a, "end": b, "digest": d, "bands": k, "shingles": low[a : b - SHINGLE + 1] if shingles else None}
-        for a, b, d, k in rows
-    ]
+    if n < LONGEST:
+        return h, np.zeros(0, np.int64)
+    edge = np.zeros(LONGEST - 1, np.uint64)
+    least = np.concatenate([edge, _sliding(h, LONGEST, np.minimum), edge])
+    cuts = np.flatnonzero(_sliding(least, LONGEST, np.maximum) == h)
+    # Text that repeats a few words over and over has one cut, not one per repeat.
+    return h, cuts[np.append(True, h[cuts[1:]] != h[cuts[:-1]])]
+
+
+def pieces(text: bytes) -> tuple[np.ndarray, ...]:
+    """(start, end, digest) of the pieces between the cuts of a text and of those before and after each cut."""
+    h, cuts = _shingles(text)
+    if not len(h):
+        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64)
+    words = len(h) + SHINGLE - 1
+    edges = np.unique(np.concatenate([[0], cuts, [words]]))
+    start = np.concatenate([edges[:-1], cuts, cuts + SHINGLE - BLOCK])
+    end = np.concatenate([edges[1:], cuts + BLOCK, cuts + SHINGLE])
+    whole = (start >= 0) & (end <= words) & (end - start >= SHINGLE)
+    start, end = start[whole], end[whole]
+    total = np.append(np.uint64(0), np.cumsum(_mix(h)))
+    digest = total[end - SHINGLE + 1] - total[start]
+    return start.astype(np.int32), end.astype(np.int32), digest.view(np.int64)
+
+
+def paragraphs(text: bytes, repeated: list[int]) -> tuple[np.ndarray, ...]:
+    """(start, last, place, digest, bands) of the paragraphs around the cuts next to which a piece repeats.
+
+    ``repeated`` has the first words of such pieces. Paragraphs end with the
+    text; their last shingles are then all the same. Only paragraphs that lie
+    alike around the same shingle have their place and band values in common.
+    """
+    h, cuts = _shingles(text)
+    cuts = cuts[np.isin(cuts, repeated) | np.isin(cuts + SHINGLE - BLOCK, repeated)]
+    before = np.arange(0, PARAGRAPH, STEP)
+    start = (cuts[:, None] - before).ravel()
+    place = _mix(h[cuts][:, None] + before.astype(np.uint64)).ravel()
+    own = _around(h, start, 0)
+    digest = _mix(_mix(own).sum(axis=1, dtype=np.uint64) + place)
+    bands = [_mix(own + _mix(place + np.uint64(b + 1))[:, None]).min(axis=1) for b in range(BANDS)]
+    last = np.full(len(start), len(h) - 1, np.int32)
+    return start.astype(np.int32), last, place.view(np.int64), digest.view(np.int64), np.stack(bands, 1).view(np.int64)
+
+
+def _around(h: np.ndarray, start: np.ndarray, margin: int) -> np.ndarray:
+    """The shingles of the paragraphs that begin at ``start``, and of ``margin`` words on both sides."""
+    at = start[:, None] + np.arange(-margin, PARAGRAPH - SHINGLE + 1 + margin)
+    return h[np.clip(at, 0, len(h) - 1)] if len(start) else np.zeros(at.shape, np.uint64)
+
+
+def _bodies(text: bytes, wanted: list[dict]) -> tuple[np.ndarray, ...]:
+    """(place, digest, shingles) of some paragraphs; the shingles begin ``STEP`` words before and end as far behind."""
+    wide = _around(_shingles(text)[0], np.array([w["start"] for w in wanted], np.int64), STEP)
+    place, digest = (np.array([w[c] for w in wanted], np.int64) for c in ("place", "digest"))
+    return place, digest, (wide >> np.uint64(33)).astype(np.int32)
+
+
+def _column(values: list[np.ndarray]) -> pa.Array:
+    values = np.concatenate(values)
+    if values.ndim == 1:
+        return pa.array(values)
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
+
+def _each_text(docs: DataFrame, measure: Callable[..., tuple[np.ndarray, ...]], carry: list[str], fields: str) -> DataFrame:
+    """The rows that ``measure`` makes of each text (first column) and the columns that are not carried."""
+    given = docs.select(F.encode("text", "UTF-8").alias("text"), *[c for c in docs.columns if c != "text"]).where("text is not null")
+    names = [f.split()[0] for f in fields.split(", ")]
+    inputs = ["text", *[c for c in given.columns if c not in ("text", *carry)]]
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, 0):
+                rows = [measure(*row) for row in zip(*[part.column(part.schema.get_field_index(c)).to_pylist() for c in inputs])]
+                if not rows:
+                    continue
+                owner = pa.array(np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows]))
+                kept = [part.column(part.schema.get_field_index(c)).take(owner) for c in carry]
+                yield pa.RecordBatch.from_arrays([*kept, *map(_column, zip(*rows))], names=[*carry, *names])
+
+    return given.mapInArrow(run, ", ".join([*[f"{c} long" for c in carry], fields]))
 
 
 def similar_sets(sets: list[set]) -> list[tuple[int, int]]:
@@ -117,33 +178,66 @@ def similar_sets(sets: list[set]) -> list[tuple[int, int]]:
 
 
 def _verify(table: pa.Table) -> pa.Table:
-    """Links between the paragraphs of each band value whose shingles are similar enough."""
-    order = np.argsort(table["band"].to_numpy(), kind="stable")
-    band, digest = table["band"].to_numpy()[order], table["digest"].to_numpy()[order]
-    sets = table["shingles"].take(pa.array(order))
-    first = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
-    links = [(a + i, a + j) for a, b in zip(first, [*first[1:], len(band)]) for i, j in similar_sets([set(x) for x in sets[a:b].to_pylist()])]
-    left, right = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": digest[left], "b": digest[right]})
-
-
-def near_paragraphs(docs: DataFrame, parts: DataFrame) -> DataFrame:
-    """(digest, root): groups of different paragraphs that are similar, step by step."""
-    banded = parts.select("digest", F.explode("bands").alias("band"))
-    mixed = banded.groupBy("band").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b").select("band")
-    wanted = settled(banded.join(mixed, "band").distinct())
-    body = _paragraphs(docs, True).select("digest", "shingles").join(wanted.select("digest").distinct(), "digest", "left_semi")
-    body = body.dropDuplicates(["digest"])
-    dealt = wanted.join(body, "digest").withColumn("task", F.pmod("band", F.lit(BUCKETS)))
-    return components(dealt.groupBy("task").applyInArrow(_verify, "a long, b long").distinct()).toDF("digest", "root")
+    """Links between the paragraphs of each place that are similar enough, both ways, with the first and last shingle of the passage in ``a`` that ``b`` shares."""
+    # Copies of a text bring the same paragraphs.
+    order = np.unique(table["digest"].to_numpy(), return_index=True)[1]
+    order = order[np.argsort(table["place"].to_numpy()[order], kind="stable")]
+    place, digest = table["place"].to_numpy()[order], table["digest"].to_numpy()[order]
+    shingles = table["shingles"].take(pa.array(order))
+    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    links = []
+    for a, b in zip(first, [*first[1:], len(place)]):
+        lists = shingles[a:b].to_pylist()
+        sets = [set(x[STEP:-STEP]) for x in lists]
+        for pair in similar_sets(sets):
+            for i, j in (pair, pair[::-1]):
+                own, other = lists[i], set(lists[j])
+                common = [k for k in range(STEP, len(own) - STEP) if own[k] in sets[j]]
+                low, high = common[0], common[-1]
+                while low > 0 and own[low - 1] in other:
+                    low -= 1
+                while high + 1 < len(own) and own[high + 1] in other:
+                    high += 1
+                links.append((digest[a + i], digest[a + j], low - STEP, high - STEP))
+    columns = np.array(links, np.int64).reshape(-1, 4).T
+    return pa.table(dict(zip(("a", "b", "low_at", "high_at"), columns)))
 
 
-def _cut_all(shingles: bool):
-    return lambda texts: [[cut(t, shingles) for t in texts]]
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once and read back from compressed files, whose size tells joins if they may broadcast it."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def _paragraphs(docs: DataFrame, shingles: bool = False) -> DataFrame:
-    return with_text_columns(docs, "text", PARTS, _cut_all(shingles), ["id"]).select("id", F.explode("parts").alias("p")).select("id", "p.*")
+def near_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """(id, start, end, low): what paragraphs around repeated pieces share with similar ones of other documents."""
+    places = found.where(F.col("end") - F.col("start") >= BLOCK).groupBy("body").agg(F.collect_set("start").alias("repeated"))
+    fields = "start int, last int, place long, digest long, bands array<long>"
+    parts = _stored(_each_text(docs.join(places, "body"), paragraphs, ["id", "body"], fields), "paragraphs")
+    # Only paragraphs that have a band value in common with a different one are compared.
+    banded = parts.withColumn("band", F.explode("bands")).drop("bands")
+    mixed = banded.groupBy("band").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b").select("band")
+    first = banded.join(_stored(mixed, "bands"), "band").groupBy("digest").agg(F.min(F.struct("body", "start", "place")).alias("p"))
+    wanted = first.select("digest", "p.*").groupBy("body").agg(F.collect_list(F.struct("start", "place", "digest")).alias("wanted"))
+    bodies = _each_text(docs.drop("id").join(wanted, "body").drop("body"), _bodies, [], "place long, digest long, shingles array<int>")
+    dealt = bodies.withColumn("task", F.pmod("place", F.lit(BUCKETS)))
+    links = settled(dealt.groupBy("task").applyInArrow(_verify, "a long, b long, low_at long, high_at long"))
+    near = components(links.select("a", "b")).toDF("digest", "root")
+    shared = links.groupBy(F.col("a").alias("digest")).agg(F.min("low_at").alias("low_at"), F.max("high_at").alias("high_at"))
+    counted = parts.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    grouped = counted.join(near.join(shared, "digest"), "digest", "left").where("root is not null or low != high").withColumn("root", F.coalesce("root", "digest"))
+    lows = grouped.groupBy("root").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most")
+    # Equal paragraphs of several documents are shared as a whole.
+    whole = F.col("low") != F.col("high")
+    spans = grouped.join(lows, "root").select(
+        "digest", F.col("least").alias("low"), F.least("low_at", F.when(whole, 0)).alias("low_at"),
+        F.greatest("high_at", F.when(whole, PARAGRAPH - SHINGLE)).alias("high_at"),
+    )
+    at = lambda c: F.least(F.greatest(F.col("start") + F.col(c), F.lit(0)), F.col("last")).cast("int")
+    return parts.select("id", "start", "last", "digest").join(_stored(spans, "spans"), "digest").select(
+        "id", at("low_at").alias("start"), (at("high_at") + SHINGLE).alias("end"), "low"
+    ).distinct()
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -156,23 +250,24 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     count as one document; an empty table gives an empty result.
     """
     unnamed = F.lit(-(2**63))
-    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), unnamed).alias("id"), F.col(text).alias("text"))
-    path = fresh_dir(docs.sparkSession, "paragraphs")
-    _paragraphs(docs).drop("shingles").write.parquet(path)
-    parts = docs.sparkSession.read.parquet(path)
-    near = settled(near_paragraphs(docs, parts))
+    body = F.col(text).cast("string")
+    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), unnamed).alias("id"), F.xxhash64(body).alias("body"), body.alias("text"))
+    parts = _stored(_each_text(docs, pieces, ["id", "body"], "start int, end int, digest long"), "pieces")
     counted = parts.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    grouped = counted.join(near, "digest").groupBy("root").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    similar = near.join(grouped, "root").where("low != high").select("digest", "low")
-    repeated = counted.where("low != high").select("digest", "low").union(similar).groupBy("digest").agg(F.min("low").alias("low"))
-    found = parts.select("id", "start", "end", "digest").join(repeated, "digest").withColumn("removed", F.col("id") != F.col("low"))
+    repeated = _stored(counted.where("low != high").select("digest", "low"), "repeated")
+    found = _stored(parts.join(repeated, "digest").drop("digest"), "found")
+    spans = found.select("id", "start", "end", "low").union(near_passages(docs, found)).withColumn("removed", F.col("id") != F.col("low"))
     # One window per document: as many rows as it has repeated paragraphs.
-    order = Window.partitionBy("id", "removed").orderBy("start", "end")
+    order = Window.partitionBy("id", "removed").orderBy("start", "end", "low")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = found.withColumn("apart", (F.coalesce(F.col("start") - before, F.lit(JOIN_WORDS + 1)) > JOIN_WORDS).cast("int"))
-    runs = runs.withColumn("run", F.sum("apart").over(order)).groupBy("id", "removed", "run").agg(
+    runs = spans.withColumn("apart", (F.coalesce(F.col("start") - before, F.lit(JOIN_WORDS + 1)) > JOIN_WORDS).cast("int"))
+    runs = settled(runs.withColumn("run", F.sum("apart").over(order)).groupBy("id", "removed", "run").agg(
         F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.min("low").alias("low")
-    ).where(F.col("end_word") - F.col("start_word") >= LEAST_WORDS)
+    ).where(F.col("end_word") - F.col("start_word") >= LEAST_WORDS))
+    # What stays as the first of its equals may still be similar to an earlier passage, and is then removed with it.
+    kept, cut = runs.where("not removed").alias("k"), runs.where("removed").alias("c")
+    inside = (F.col("k.id") == F.col("c.id")) & (F.col("k.start_word") >= F.col("c.start_word")) & (F.col("k.end_word") <= F.col("c.end_word"))
+    runs = runs.where("removed").union(kept.join(cut, inside, "left_anti"))
     named = lambda c: F.when(F.col(c) != unnamed, F.col(c))
     return runs.select(named("id").alias("doc_id"), "start_word", "end_word", named("low").alias("first_doc_id"), "removed")
 

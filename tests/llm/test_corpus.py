@@ -195,3 +195,28 @@ def test_shared_passages_are_found(docs, empty):
     assert {30, 31, 32, 0, 40} <= set(spans) and set(spans) <= {30, 31, 32, 0, 40}
     assert not spans[30]["removed"] and spans[31]["removed"] and spans[31]["first_doc_id"] == 30
     assert passages.repeated_passages(empty).count() == 0
+
+
+def planted(spark, lengths: list[int], change) -> tuple[int, list[int]]:
+    """How many made-up passages are found in both of their documents, and by how many words the found ends are off."""
+    rng, rows, places = random.Random(11), [], {}
+    for i, n in enumerate(lengths):
+        passage = prose(rng, n)
+        for k, words in enumerate((passage, change(rng, passage))):
+            before = rng.randrange(20, 90)
+            places[2 * i + k] = (before, before + n)
+            rows.append((2 * i + k, " ".join([*prose(rng, before), *words, *prose(rng, rng.randrange(20, 90))])))
+    found = {r["doc_id"]: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    off = [max(abs(found[d]["start_word"] - a), abs(found[d]["end_word"] - b)) for d, (a, b) in places.items() if d in found]
+    return sum(2 * i in found and 2 * i + 1 in found for i in range(len(lengths))), off
+
+
+def test_passages_with_a_changed_word_are_found(spark):
+    def change(rng, words):
+        at = rng.randrange(5, len(words) - 5)
+        return [*words[:at], "changed", *words[at + 1 :]]
+
+    found, off = planted(spark, [60 + i % 10 for i in range(500)], change)
+    assert found == 500
+    # Near an end, the changed word and at most STEP words behind it can be left out.
+    assert sum(x == 0 for x in off) >= 0.9 * len(off) and max(off) <= passages.STEP + 1
