@@ -211,6 +211,12 @@ def planted(spark, lengths: list[int], change) -> tuple[int, list[int]]:
     return sum(2 * i in found and 2 * i + 1 in found for i in range(len(lengths))), off
 
 
+def test_every_shared_passage_of_51_words_is_found(spark):
+    found, off = planted(spark, [51 + i % 10 for i in range(1000)], lambda rng, words: words)
+    assert found == 1000
+    assert sum(x == 0 for x in off) >= 0.95 * len(off)
+
+
 def test_passages_with_a_changed_word_are_found(spark):
     def change(rng, words):
         at = rng.randrange(5, len(words) - 5)
