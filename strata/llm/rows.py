@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -17,6 +19,9 @@ SMALL_TABLE_ROWS = 50_000
 # Rows per window task when a group is spread out, and the fewest buckets it is spread over.
 ROWS_PER_BUCKET = 20_000
 LEAST_BUCKETS = 1024
+# Most ranges an ordered column is cut into, and the values looked at for each cut.
+MOST_RANGES = 20_000
+LOOKED_AT = 10
 
 
 def with_text_columns(
@@ -102,3 +107,27 @@ def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the cluster's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def range_bucket(df: DataFrame, column: str, rows: int) -> Column:
+    """The number of the range that ``column`` falls in: ranges ascend and hold about ``ROWS_PER_BUCKET`` rows each.
+
+    The cuts come from a bounded sample of values, drawn by their hash; they
+    decide how even the ranges are, never the order of the rows. Numbers and
+    texts can be cut; nulls are in the first range.
+    """
+    ranges = min(rows // ROWS_PER_BUCKET + 1, MOST_RANGES)
+    value = F.col(f"`{column}`")
+    seen = df.select(value.alias("v")).where("v is not null").orderBy(F.xxhash64("v"), "v").limit(ranges * LOOKED_AT)
+    values = sorted(r[0] for r in seen.collect()) if ranges > 1 else []
+    cuts = sorted({values[i * len(values) // ranges] for i in range(1, ranges)}) if values else []
+    if not cuts:
+        return F.lit(0)
+    # Two short searches, first among every side-th cut, then between two of them.
+    side, kind = math.isqrt(len(cuts)) + 1, df.schema[column].dataType.simpleString()
+    parts = [cuts[i : i + side] for i in range(0, len(cuts), side)]
+    coarse = F.from_json(F.lit(json.dumps([p[0] for p in parts])), f"array<{kind}>")
+    fine = F.from_json(F.lit(json.dumps(parts)), f"array<array<{kind}>>")
+    part = F.size(F.filter(coarse, lambda cut: cut <= value))
+    inside = F.size(F.filter(F.element_at(fine, part), lambda cut: cut <= value))
+    return F.when(part == 0, 0).otherwise((part - 1) * side + inside)
