@@ -7,13 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.rows import ROWS_PER_BUCKET, content_hash, range_bucket
+from strata.llm.rows import content_hash, range_bucket
 from strata.sources.tables import read_table
 
 WORDS = 5
 # Share of all possible hashes that a fingerprint keeps, and the least number kept of a short text.
 FRACTION = 1 / 16
 LEAST = 32
+# Neighbouring documents that are sorted together, some MB of text.
+TEXTS_PER_RANGE = 2000
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
@@ -95,7 +97,7 @@ def as_text(sketch: Column) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(sketch.getField("up_to")), 16, "0"), F.lit(":"), F.array_join(digits, "")))
 
 
-def with_next(df: DataFrame, order: str, columns: dict[str, str]) -> DataFrame:
+def with_next(df: DataFrame, order: str, columns: dict[str, str], rows_per_range: int = TEXTS_PER_RANGE) -> DataFrame:
     """``df`` with ``columns`` (name: new name) of the next row by descending ``order``; after the last row comes the first.
 
     Each task sorts one range of rows, to which the first row of the range
@@ -104,10 +106,10 @@ def with_next(df: DataFrame, order: str, columns: dict[str, str]) -> DataFrame:
     """
     value, rows = F.col(f"`{order}`"), df.count()
     # Rows without a value need no order: they are dealt out by their content.
-    apart = -1 - F.pmod(content_hash(df), F.lit(rows // ROWS_PER_BUCKET + 1))
+    apart = -1 - F.pmod(content_hash(df), F.lit(rows // rows_per_range + 1))
     keyed = df.select(
         F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), value.alias("value"), content_hash(df).alias("tie"),
-        F.when(value.isNotNull(), range_bucket(df, order, rows)).otherwise(apart).cast("long").alias("range"),
+        F.when(value.isNotNull(), range_bucket(df, order, rows, rows_per_range)).otherwise(apart).cast("long").alias("range"),
     )
     firsts = sorted(map(tuple, keyed.where("range >= 0").groupBy("range").agg(F.max("value")).collect()))
     # A range's highest row follows the lowest one of the range above; the very highest follows the very lowest.

@@ -109,14 +109,14 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def range_bucket(df: DataFrame, column: str, rows: int) -> Column:
-    """The number of the range that ``column`` falls in: ranges ascend and hold about ``ROWS_PER_BUCKET`` rows each.
+def range_bucket(df: DataFrame, column: str, rows: int, rows_per_range: int = ROWS_PER_BUCKET) -> Column:
+    """The number of the range that ``column`` falls in: ranges ascend and hold about ``rows_per_range`` rows each.
 
     The cuts come from a bounded sample of values, drawn by their hash; they
     decide how even the ranges are, never the order of the rows. Numbers and
     texts can be cut; nulls are in the first range.
     """
-    ranges = min(rows // ROWS_PER_BUCKET + 1, MOST_RANGES)
+    ranges = min(rows // rows_per_range + 1, MOST_RANGES)
     value = F.col(f"`{column}`")
     seen = df.select(value.alias("v")).where("v is not null").orderBy(F.xxhash64("v"), "v").limit(ranges * LOOKED_AT)
     values = sorted(r[0] for r in seen.collect()) if ranges > 1 else []

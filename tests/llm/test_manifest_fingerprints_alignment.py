@@ -97,12 +97,9 @@ def test_fingerprints_estimate_containment(spark, docs, empty):
 
 
 @pytest.mark.parametrize("per_range", [20_000, 10])
-def test_next_rows_follow_the_descending_order(docs, empty, monkeypatch, per_range):
-    from strata.llm import rows
-
-    monkeypatch.setattr(rows, "ROWS_PER_BUCKET", per_range)
+def test_next_rows_follow_the_descending_order(docs, empty, per_range):
     once = docs.dropDuplicates(["doc_id"])
-    paired = fingerprints.with_next(once, "doc_id", {"doc_id": "next_id", "text": "next_text"}).collect()
+    paired = fingerprints.with_next(once, "doc_id", {"doc_id": "next_id", "text": "next_text"}, per_range).collect()
     texts = {r["doc_id"]: r["text"] for r in once.collect()}
     ids = sorted((i for i in texts if i is not None), reverse=True)
     want = {i: ids[(n + 1) % len(ids)] for n, i in enumerate(ids)} | {None: None}
