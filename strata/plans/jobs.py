@@ -22,6 +22,7 @@ from strata import schema as S
 from strata.operators.clean import FillPolicy
 from strata.operators.snapshot import latest_by_key
 from strata.plans import flights
+from strata.session import accept_repeated_keys
 from strata.sources import envelope
 from strata.sources.lake import Lake, null_gate
 
@@ -79,7 +80,7 @@ def quarantine_pages(spark: SparkSession, lake: Lake, pages: DataFrame) -> None:
 
 def landed_records(spark: SparkSession, lake: Lake, days: Sequence[dt.date]) -> DataFrame:
     """Records stored in bronze for ``days``, as landed: ids, position and JSON text."""
-    lines = lake.bronze_text(spark, days)
+    lines = lake.bronze_text(accept_repeated_keys(spark), days)
     v = F.try_parse_json(F.col("value"))
     raw = F.from_json(F.col("value"), "record string").getField("record")
     return lines.select(
@@ -228,10 +229,7 @@ def daily_run(spark: SparkSession, lake: Lake, pages: DataFrame, day: dt.date) -
         ingest(spark, lake, pages, day)
     if not committed("bronze"):
         return spark.createDataFrame([(day, False, 0, False, 0)], schema)
-    report = refine(spark, lake, lake.read_bronze(spark, [day])).collect()
-    if not report:
-        return spark.createDataFrame([(day, True, 0, True, 0)], schema)
-    r = report[0]
+    r = refine(spark, lake, lake.read_bronze(spark, [day]), days=[day]).first()
     return spark.createDataFrame(
         [(day, True, r["input_rows"], r["published"], r["silver_rows"])], schema
     )

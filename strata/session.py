@@ -16,6 +16,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def accept_repeated_keys(spark: SparkSession) -> SparkSession:
+    """Let a JSON object that repeats a key keep that key's last value, instead of not being parsed at all."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from strata import schema as S
+from strata.session import accept_repeated_keys
 from strata.sources import records as raw_records
 
 LAYERS = ("bronze", "silver")
@@ -135,6 +136,7 @@ def parse_bronze_lines(lines: DataFrame) -> DataFrame:
     A line that is not JSON (e.g. cut short) reads as a row of nulls, which
     the null gate then refuses, instead of failing the whole read.
     """
+    accept_repeated_keys(lines.sparkSession)
     v = F.try_parse_json(F.col("value"))
     parsed = lines.select(
         "ingest_date",
@@ -163,7 +165,8 @@ class Lake:
 
     # --- commit log ---------------------------------------------------------
 
-    def _log(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    def read_log(self, spark: SparkSession, name: str, schema: T.StructType | str) -> DataFrame:
+        """Rows appended to the log ``name``, none while it doesn't exist."""
         try:
             return spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException as e:
@@ -172,7 +175,7 @@ class Lake:
             return spark.createDataFrame([], schema)
 
     def commits(self, spark: SparkSession) -> DataFrame:
-        return self._log(spark, "_commits", COMMIT_SCHEMA)
+        return self.read_log(spark, "_commits", COMMIT_SCHEMA)
 
     def committed_days(self, spark: SparkSession, layer: str) -> DataFrame:
         """Days of ``layer`` with a successful commit, with the latest commit time."""
@@ -212,14 +215,14 @@ class Lake:
         # Only the folder names matter here, so no file's columns are read.
         stored = spark.read.format("binaryFile").load(path)
         filled = {r[0] for r in stored.select("ingest_date").distinct().collect()} if "ingest_date" in stored.columns else set()
-        seq = (self._log(spark, "_versions", VERSION_SCHEMA).agg(F.max("seq")).first()[0] or 0) + 1
+        seq = (self.read_log(spark, "_versions", VERSION_SCHEMA).agg(F.max("seq")).first()[0] or 0) + 1
         log = [(seq, table, d, version if d in filled else None) for d in sorted(filled | set(days))]
         if log:
             spark.createDataFrame(log, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_versions"))
 
     def current(self, spark: SparkSession, table: str, days: Sequence[dt.date] | None = None) -> Column | None:
         """Partition filter for the current files of a versioned table, or null when it has no rows."""
-        log = self._log(spark, "_versions", VERSION_SCHEMA).where(F.col("table") == table)
+        log = self.read_log(spark, "_versions", VERSION_SCHEMA).where(F.col("table") == table)
         if days is not None:
             log = log.where(days_in("ingest_date", days))
         latest = log.groupBy("ingest_date").agg(F.max_by("version", "seq").alias("version"))

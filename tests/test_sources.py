@@ -249,7 +249,7 @@ def test_a_write_stopped_before_it_is_published_changes_nothing(spark, lake, mon
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(type(lake), "_log", stop)
+        m.setattr(type(lake), "read_log", stop)
         with pytest.raises(RuntimeError):
             lake.overwrite_silver(rows.limit(1))
     assert _days_stored(spark, lake) == {day: 3}
