@@ -83,20 +83,9 @@ def delay_windows(updates: DataFrame) -> DataFrame:
     )
 
 
+# A flight's state: the event's time and id decide which update is the latest.
 STATE_FIELDS = ["event_time", "update_id", "flight_iata", "flight_status", "dep_delay", "arr_delay", "dep_gate"]
 
-
-def latest_state(updates: DataFrame) -> DataFrame:
-    """Per flight, the update with the latest event time (ties: larger id).
-
-    A running ``max`` over (event_time, update_id, fields) is idempotent, so
-    redeliveries change nothing and late messages take their place by event
-    time; null fields are kept as sent.
-    """
-    best = F.max(F.struct(*[F.col(c) for c in STATE_FIELDS])).alias("s")
-    return updates.groupBy(*FLIGHT_KEY).agg(best).select(*FLIGHT_KEY, "s.*")
-
-
 ALERT_SCHEMA = (
     "flight_date date, flight_icao string, dep_iata string, update_id bigint, "
     "event_time timestamp, received_at timestamp"
@@ -107,14 +96,15 @@ def _first_cancellation(key, batches: Iterator[pd.DataFrame], state: GroupState)
     frames = [b for b in batches if len(b)]
     if state.exists or not frames:
         return
-    rows = pd.concat(frames).sort_values(["event_time", "update_id"])
+    rows = pd.concat(frames).sort_values(["received_at", "update_id"])
     state.update((True,))
     yield rows.head(1)[["flight_date", "flight_icao", "dep_iata", "update_id", "event_time", "received_at"]]
 
 
 def cancellation_alerts(updates: DataFrame) -> DataFrame:
     """One alert per flight, raised by the first micro-batch holding a
-    cancellation for it (its earliest cancellation by event time, then id).
+    cancellation for it, from the first such message in receive order. So the
+    alerts don't depend on how the feed is cut into batches.
 
     The per-flight state is one flag, so it stays small however long the
     stream runs; a flight already alerted is never alerted again.

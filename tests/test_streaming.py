@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import _norm
+from strata.operators.snapshot import latest_by_key
 from strata.plans.status_feed import status_periods, unique_updates
 from strata.streaming import history as H
+from strata.streaming import state_table
 from strata.streaming import status as S
 
 
@@ -61,18 +63,25 @@ def test_dedup_across_batches_and_restart(spark, feed):
     assert got.count() == got.select("update_id").distinct().count() == feed[2].select("update_id").distinct().count()
 
 
-def test_latest_state_matches_batch(spark, feed):
-    out = _run_in_two_goes(spark, feed, lambda s, o, c: S.start_changelog(S.latest_state(s), o, c), "state", "ck")
-    got = S.current_from_changelog(spark, os.path.join(out, "state"), S.FLIGHT_KEY)
-    want = S.latest_state(feed[2])
+def test_state_table_matches_batch_and_reads_current_rows_only(spark, feed):
+    out = _run_in_two_goes(spark, feed, state_table.start_state_table, "state", "ck")
+    got = state_table.current_state(spark, os.path.join(out, "state"))
+    want = latest_by_key(feed[2], S.FLIGHT_KEY, S.STATE_FIELDS[:2], S.STATE_FIELDS[2:])
     assert _rows(got.select(*want.columns)) == _rows(want)
+    folders = {os.path.dirname(f) for f in got.inputFiles()}
+    assert len(folders) <= state_table.BUCKETS < len(os.listdir(os.path.join(out, "state", "rows"))) * state_table.BUCKETS
+    # A batch replayed after a stop leaves the same table.
+    state_table.state_writer(os.path.join(out, "state"))(spark.read.parquet(feed[1][3]), 3)
+    again = state_table.current_state(spark, os.path.join(out, "state"))
+    assert _rows(again.select(*want.columns)) == _rows(want)
 
 
 def test_alerts_are_raised_once_per_flight(spark, feed):
     out = _run_in_two_goes(spark, feed, lambda s, o, c: S.start_append(S.cancellation_alerts(s), o, c), "alerts", "ck")
     got = spark.read.parquet(os.path.join(out, "alerts"))
-    cancelled = feed[2].where(F.lower(F.trim("flight_status")) == "cancelled").select(*S.FLIGHT_KEY).distinct()
-    assert got.count() == got.select(*S.FLIGHT_KEY).distinct().count() == cancelled.count()
+    cancelled = feed[2].where(F.lower(F.trim("flight_status")) == "cancelled")
+    first = cancelled.groupBy(*S.FLIGHT_KEY).agg(F.min(F.struct("received_at", "update_id"))["update_id"].alias("update_id"))
+    assert _rows(got.select(*first.columns)) == _rows(first)
 
 
 def test_incremental_history_matches_batch(spark, feed):
