@@ -161,6 +161,35 @@ def on_time_performance(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("on_time_share", F.col("on_time") / F.col("landed"))
 
 
+def route_on_time_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Share of landed flights on time per route and scheduled UTC departure hour."""
+    rows = _landed(spark, root).dropna(subset=["dep_iata", "arr_iata", "dep_scheduled"])
+    return rows.groupBy("dep_iata", "arr_iata", F.hour("dep_scheduled").alias("dep_hour")).agg(
+        F.count(F.lit(1)).alias("landed"), F.count_if(_on_time(F.col("arr_delay"))).alias("on_time")
+    ).withColumn("on_time_share", F.col("on_time") / F.col("landed"))
+
+
+def flight_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """When each flight leaves in local time, on which weekdays, and from when to when.
+
+    A flight has a row for each local departure time and duration it was
+    scheduled with. Rows in an unknown time zone are left out.
+    """
+    rows = operated(spark, root).dropna(subset=["dep_iata", "arr_iata", "dep_scheduled", "arr_scheduled"])
+    rows = rows.where(F.col("dep_timezone").isin(sorted(zoneinfo.available_timezones())))
+    local = F.from_utc_timestamp("dep_scheduled", F.col("dep_timezone"))
+    timed = rows.select(
+        "flight_icao", "dep_iata", "arr_iata", F.date_format(local, "HH:mm").alias("local_departure"),
+        F.floor((F.unix_micros("arr_scheduled") - F.unix_micros("dep_scheduled")) / 60_000_000).alias("duration_minutes"),
+        F.to_date(local).alias("day"),
+    )
+    weekday = (F.weekday("day") + 1).cast("string")
+    return timed.groupBy("flight_icao", "dep_iata", "arr_iata", "local_departure", "duration_minutes").agg(
+        F.array_join(F.sort_array(F.collect_set(weekday)), "").alias("weekdays"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("flights"),
+    )
+
+
 def cancellation_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
     return operated(spark, root).groupBy("flight_day").agg(
         F.count(F.lit(1)).alias("flights"),
@@ -426,6 +455,21 @@ SELECT airline_icao, count(*)::BIGINT AS landed,
        count_if(arr_delay IS NULL OR arr_delay <= 15) / count(*) AS on_time_share
 FROM landed WHERE airline_icao IS NOT NULL GROUP BY ALL"""
 
+ROUTE_ON_TIME_BY_HOUR_SQL = f"""WITH {SNAPSHOT_CTE}
+SELECT dep_iata, arr_iata, hour(dep_scheduled)::INT AS dep_hour, count(*)::BIGINT AS landed,
+       count(*) FILTER (arr_delay IS NULL OR arr_delay <= 15)::BIGINT AS on_time, on_time / count(*) AS on_time_share
+FROM landed WHERE dep_iata IS NOT NULL AND arr_iata IS NOT NULL AND dep_scheduled IS NOT NULL GROUP BY 1, 2, 3"""
+
+FLIGHT_TIMETABLE_SQL = f"""WITH {SNAPSHOT_CTE},
+t AS (SELECT *, timezone(dep_timezone, dep_scheduled) AS here FROM op
+      WHERE dep_timezone IN (SELECT name FROM pg_timezone_names()) AND dep_scheduled IS NOT NULL AND arr_scheduled IS NOT NULL
+        AND dep_iata IS NOT NULL AND arr_iata IS NOT NULL)
+SELECT flight_icao, dep_iata, arr_iata, strftime(here, '%H:%M') AS local_departure,
+       floor((epoch_us(arr_scheduled) - epoch_us(dep_scheduled)) / 60000000)::BIGINT AS duration_minutes,
+       string_agg(DISTINCT isodow(here)::VARCHAR, '' ORDER BY isodow(here)::VARCHAR) AS weekdays,
+       min(here::DATE) AS first_day, max(here::DATE) AS last_day, count(*)::BIGINT AS flights
+FROM t GROUP BY 1, 2, 3, 4, 5"""
+
 CANCELLATION_RATE_BY_DAY_SQL = f"""WITH {SNAPSHOT_CTE}
 SELECT flight_day, count(*)::BIGINT AS flights, count_if(flight_status = 'cancelled')::BIGINT AS cancelled,
        count_if(flight_status = 'cancelled') / count(*) AS cancel_rate

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import flights
+from strata.plans.flight_reports import normalized_status
 from strata.sources.lake import Lake
 
 ATTRIBUTES = ["name", "other_code", "timezone"]
@@ -69,6 +70,49 @@ def publish_dimensions(spark: SparkSession, lake: Lake, records: DataFrame, day:
     return stored
 
 
+FACT_VALUES = ["dep_iata", "arr_iata", "dep_scheduled", "arr_scheduled", "flight_status", "dep_delay", "arr_delay"]
+
+
+def flight_facts(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per operated flight and day, each value as last known from the daily records or the status feed.
+
+    A value is the non-null one seen latest in either source (ties: the
+    greatest), so a source that doesn't know it never blanks it, and repeated
+    rows change nothing. A flight's rows are combined before the shuffle.
+    """
+    operating = F.coalesce(F.upper("flight.codeshared.flight_icao"), F.col("flight.icao"))
+    status = normalized_status(F.col("flight_status")).alias("flight_status")
+    fetched = records.select(
+        F.to_date("flight_date").alias("flight_day"), operating.alias("flight_icao"), F.col("fetched_at").alias("seen"),
+        F.lit("records").alias("source"), F.col("departure.iata").alias("dep_iata"), F.col("arrival.iata").alias("arr_iata"),
+        F.col("departure.scheduled").alias("dep_scheduled"), F.col("arrival.scheduled").alias("arr_scheduled"), status,
+        F.col("departure.delay").alias("dep_delay"), F.col("arrival.delay").alias("arr_delay"),
+        F.when(F.col("flight.codeshared.flight_icao").isNotNull(), F.col("flight.icao")).alias("sold_as"),
+    )
+    told = updates.select(
+        F.col("flight_date").alias("flight_day"), "flight_icao", F.col("event_time").alias("seen"), F.lit("feed").alias("source"),
+        "dep_iata", "arr_iata", status, "dep_delay", "arr_delay",
+    )
+    last = [F.max(F.when(F.col(c).isNotNull(), F.struct("seen", c)))[c].alias(c) for c in FACT_VALUES]
+    facts = fetched.unionByName(told, allowMissingColumns=True).dropna(subset=["flight_day", "flight_icao"]).groupBy(
+        "flight_day", "flight_icao"
+    ).agg(
+        *last, F.size(F.collect_set("sold_as")).cast("long").alias("codeshares"), F.max("seen").alias("last_seen"),
+        F.min("source").alias("first"), F.max("source").alias("source"),
+    )
+    return facts.select(
+        "flight_day", "flight_icao", F.left("flight_icao", F.lit(3)).alias("airline_icao"), *FACT_VALUES, "codeshares", "last_seen",
+        F.when(F.col("first") != F.col("source"), "both").otherwise(F.col("source")).alias("source"),
+    )
+
+
+def publish_flight_facts(spark: SparkSession, lake: Lake, records: DataFrame, updates: DataFrame) -> DataFrame:
+    """Store the facts by flight day, replacing only the flight days found here, and return the stored table."""
+    facts = flight_facts(records, updates)
+    lake.overwrite_table_days(facts, "gold", "flight_facts", day="flight_day")
+    return lake.read_table(spark, "gold", "flight_facts").select(facts.columns)
+
+
 def daily_summaries(records: DataFrame) -> DataFrame:
     """One small row per ingest day and airline that can be merged over any days: counts, sums, extremes and sketches."""
     delay = F.col("departure.delay")

@@ -71,10 +71,10 @@ def land_pages(spark: SparkSession, lake: Lake, pages: DataFrame, day: dt.date |
 
 
 def quarantine_pages(spark: SparkSession, lake: Lake, pages: DataFrame) -> None:
-    """Store rejected pages with their reason under quarantine/pages, per day."""
+    """Store rejected pages with their reason under quarantine/pages; a day of ``pages`` without any has none left there."""
     judged = envelope.judge(pages).where(F.col("reason").isNotNull())
-    lake.overwrite_table_days(
-        judged.select("page_id", "request_id", "ingest_date", "http_status", "reason", "body"), "quarantine", "pages"
+    lake.replace_days(
+        judged.select("page_id", "request_id", "ingest_date", "http_status", "reason", "body"), "quarantine/pages", days=_days(pages)
     )
 
 
@@ -191,13 +191,12 @@ def ready_days_from_log(log: DataFrame) -> DataFrame:
     return bronze.join(silver, "ingest_date", "left_anti")
 
 
-def backfill(spark: SparkSession, lake: Lake, days_at_once: int = 7) -> DataFrame:
-    """Refine every ready day, ``days_at_once`` at a time.
+def refine_days(spark: SparkSession, lake: Lake, days: Sequence[dt.date], days_at_once: int = 7) -> DataFrame:
+    """Refine committed bronze ``days``, ``days_at_once`` at a time.
 
-    Each group is committed before the next begins, so a restart after a stop
-    redoes one group at most.
+    Each group is committed before the next begins, so only one group's rows
+    are held at a time and a restart after a stop redoes one group at most.
     """
-    days = _days(ready_days(spark, lake))
     report = spark.createDataFrame([], REFINE_REPORT)
     for i in range(0, len(days), days_at_once):
         group = days[i : i + days_at_once]
@@ -205,12 +204,19 @@ def backfill(spark: SparkSession, lake: Lake, days_at_once: int = 7) -> DataFram
     return report
 
 
-def refine_committed(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Refine every day whose bronze is committed."""
-    days = _days(lake.committed_days(spark, "bronze"))
-    if not days:
-        return spark.createDataFrame([], REFINE_REPORT)
-    return refine(spark, lake, lake.read_bronze(spark, days))
+def backfill(spark: SparkSession, lake: Lake, days_at_once: int = 7) -> DataFrame:
+    """Refine every ready day, by groups of days."""
+    return refine_days(spark, lake, _days(ready_days(spark, lake)), days_at_once)
+
+
+def refine_committed(spark: SparkSession, lake: Lake, days_at_once: int = 7) -> DataFrame:
+    """Refine every day whose bronze is committed, by groups of days."""
+    return refine_days(spark, lake, _days(lake.committed_days(spark, "bronze")), days_at_once)
+
+
+def null_report(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Nulls per refined day and flat column, as stored before the gate decided."""
+    return lake.read_table(spark, "reports", "null_counts").select("ingest_date", "column_name", "nulls")
 
 
 def daily_run(spark: SparkSession, lake: Lake, pages: DataFrame, day: dt.date) -> DataFrame:
@@ -317,6 +323,13 @@ def publish_gold(spark: SparkSession, lake: Lake, silver: DataFrame) -> DataFram
     return out
 
 
+def gold_history(marts: DataFrame) -> DataFrame:
+    """Stored gold marts of any days with ``change``: the value less that of the same group on the calendar day before."""
+    group = Window.partitionBy("mart", "group_value").orderBy("ingest_date")
+    follows = F.date_diff("ingest_date", F.lag("ingest_date").over(group)) == 1
+    return marts.withColumn("change", F.when(follows, F.col("value") - F.lag("value").over(group)))
+
+
 # --- merge -----------------------------------------------------------------------
 
 def upsert_latest(spark: SparkSession, lake: Lake, bronze: DataFrame) -> DataFrame:

@@ -64,18 +64,18 @@ VERSION_SCHEMA = T.StructType(
 BRONZE_COLUMNS = ["ingest_date", "request_id", "fetched_at"] + [f.name for f in S.RECORD_SCHEMA.fields]
 
 
-def _overwrite_days(df: DataFrame, path: str, fmt: str) -> None:
-    """Replace exactly the ``ingest_date`` partitions present in ``df``.
+def _overwrite_days(df: DataFrame, path: str, fmt: str, day: str = "ingest_date") -> None:
+    """Replace exactly the partitions by ``day`` present in ``df``.
 
     The rows are first rebalanced by day: adaptive execution splits a large
     day into advisory-sized tasks and merges small ones, so each day gets a
     few right-sized files instead of one small file per input task.
     """
     (
-        df.hint("rebalance", "ingest_date")
+        df.hint("rebalance", day)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_date")
+        .partitionBy(day)
         .format(fmt)
         .save(path)
     )
@@ -220,20 +220,17 @@ class Lake:
         if log:
             spark.createDataFrame(log, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_versions"))
 
-    def current(self, spark: SparkSession, table: str, days: Sequence[dt.date] | None = None) -> Column | None:
-        """Partition filter for the current files of a versioned table, or null when it has no rows."""
+    def read_current(self, spark: SparkSession, table: str, fmt: str, days: Sequence[dt.date] | None = None) -> DataFrame | None:
+        """Current rows of a versioned table (all days, or ``days``), or None when it has none.
+
+        Only the current folder of each day is listed and opened, however many versions were replaced.
+        """
         log = self.read_log(spark, "_versions", VERSION_SCHEMA).where(F.col("table") == table)
         if days is not None:
             log = log.where(days_in("ingest_date", days))
-        latest = log.groupBy("ingest_date").agg(F.max_by("version", "seq").alias("version"))
-        by_version: dict[str, list[dt.date]] = {}
-        for day, version in latest.where("version is not null").collect():  # one row per day
-            by_version.setdefault(version, []).append(day)
-        chosen = None
-        for version, its_days in by_version.items():
-            one = (F.col("version") == version) & days_in("ingest_date", its_days)
-            chosen = one if chosen is None else chosen | one
-        return chosen
+        latest = log.groupBy("ingest_date").agg(F.max_by("version", "seq").alias("version")).where("version is not null")
+        folders = [self.path(table, f"version={v}", f"ingest_date={d}") for d, v in sorted(latest.collect())]  # one per day
+        return spark.read.format(fmt).option("basePath", self.path(table)).load(folders) if folders else None
 
     # --- bronze ---------------------------------------------------------------
 
@@ -243,10 +240,10 @@ class Lake:
 
     def bronze_text(self, spark: SparkSession, days: Sequence[dt.date] | None = None) -> DataFrame:
         """Current JSON Lines (ingest_date, value), of committed days or not."""
-        current = self.current(spark, "bronze", days)
-        if current is None:
+        stored = self.read_current(spark, "bronze", "text", days)
+        if stored is None:
             return spark.createDataFrame([], "ingest_date date, value string")
-        return spark.read.text(self.path("bronze")).where(current).select("ingest_date", "value")
+        return stored.select("ingest_date", "value")
 
     def read_bronze(self, spark: SparkSession, days: Sequence[dt.date] | None = None,
                     committed_only: bool = True) -> DataFrame:
@@ -263,17 +260,16 @@ class Lake:
         self.replace_days(rows.select(*S.SILVER_COLUMNS), "silver", days=days)
 
     def read_silver(self, spark: SparkSession, day: dt.date | None = None) -> DataFrame:
-        current = self.current(spark, "silver", None if day is None else [day])
-        if current is None:
+        stored = self.read_current(spark, "silver", "parquet", None if day is None else [day])
+        if stored is None:
             return spark.createDataFrame([], S.SILVER_SCHEMA)
-        stored = spark.read.parquet(self.path("silver"))
         check_schema(stored.schema, S.SILVER_SCHEMA)
-        return stored.where(current).select(*S.SILVER_COLUMNS)
+        return stored.select(*S.SILVER_COLUMNS)
 
     # --- other tables ---------------------------------------------------------
 
-    def overwrite_table_days(self, rows: DataFrame, *parts: str) -> None:
-        _overwrite_days(rows, self.path(*parts), "parquet")
+    def overwrite_table_days(self, rows: DataFrame, *parts: str, day: str = "ingest_date") -> None:
+        _overwrite_days(rows, self.path(*parts), "parquet", day)
 
     def read_table(self, spark: SparkSession, *parts: str) -> DataFrame:
         return spark.read.parquet(self.path(*parts))

@@ -67,7 +67,7 @@ def test_a_restart_fetches_only_what_is_missing(spark, requests, tmp_path, monke
     assert lake.read_bronze(spark).count() == 25
     assert run() == {4: ("rejected", 0), 5: ("rejected", 0)}  # the committed day is left alone
     assert all('{"flight_status": "landed"}' in p.name for p in tmp_path.iterdir())
-    assert lake.read_table(spark, "quarantine", "pages").select("reason").distinct().collect()[0][0] == "not_json"
+    assert lake.read_current(spark, "quarantine/pages", "parquet").select("reason").distinct().collect()[0][0] == "not_json"
 
 
 def test_the_run_day_is_today_unless_given(spark, requests):
