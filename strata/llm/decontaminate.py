@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.rows import with_text_columns
+from strata.llm.rows import unused, with_text_columns
 from strata.sources.tables import read_table
 
 # A passage holds an item if it differs by at most this share of the item's characters.
@@ -191,22 +191,23 @@ def find_items(
     Items are the stated query set; each pass over the documents ships a block
     of at most about ``ITEMS_PER_PASS`` to all tasks. Case, punctuation and
     layout are ignored on both sides. Null or wordless texts hold nothing, and
-    items of fewer than ``LEAST_WORDS`` words are not searched. An existing
-    column ``leaks`` is replaced; ``carry`` names the columns to return.
+    items of fewer than ``LEAST_WORDS`` words are not searched. Repeated
+    rows get equal results, an empty table an empty one. An existing column ``leaks`` is replaced; ``carry`` names the columns to return.
     """
     kept = [c for c in (docs.columns if carry is None else carry) if c != "leaks"]
     kind = T.ArrayType(T.StructType([T.StructField("item_id", items.schema[item_id].dataType), T.StructField("edits", T.LongType())]))
     wanted = items.where(F.col(item_text).isNotNull()).select(F.col(item_id), F.encode(item_text, "UTF-8").alias("t"))
     passes = max(1, -(-wanted.count() // ITEMS_PER_PASS))
     found = docs.withColumn("leaks", F.lit(None).cast(kind))
+    earlier = unused(docs, "earlier")
     for k in range(passes):
         block = [tuple(r) for r in wanted.where(F.pmod(F.xxhash64("t"), F.lit(passes)) == k).collect()]
-        before = found.withColumnRenamed("leaks", "_before")
+        before = found.withColumnRenamed("leaks", earlier)
         search = _Search(block, most_edits)
-        needed = dict.fromkeys([*kept, *[text] * (k + 1 < passes), "_before"])  # later passes read the text again
+        needed = dict.fromkeys([*kept, *[text] * (k + 1 < passes), earlier])  # later passes read the text again
         found = with_text_columns(before, text, T.StructType([T.StructField("leaks", kind)]), search, list(needed))
-        found = found.withColumn("leaks", F.concat(F.coalesce("_before", F.array().cast(kind)), "leaks")).drop("_before")
-    return found.select(*kept, "leaks")
+        found = found.withColumn("leaks", F.concat(F.coalesce(earlier, F.array().cast(kind)), "leaks")).drop(earlier)
+    return found.select(*[F.col(f"`{c}`") for c in kept], "leaks")
 
 
 class _Search:

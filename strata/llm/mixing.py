@@ -78,7 +78,7 @@ def mix(
     the next one, cut where it is nearest to the budget. Without ``budget`` the
     mix has as many tokens as ``docs``.
 
-    A null level value is a value of its own. Texts without words cost nothing
+    Repeated rows are drawn one by one. A null level value is a value of its own. Texts without words cost nothing
     and come along wherever the prefix passes them. Empty tables give an empty
     result. A column named ``epoch`` is replaced.
     """
@@ -99,7 +99,7 @@ def mix(
     buckets = buckets_for(total[1] or 0)
     drawn = keyed.join(small_or_shuffled(leaves), names).select(
         "row", "tokens", "whole", "rest", "tie", group_key(*names).alias("leaf"),
-        F.xxhash64(F.lit(seed), "whole", "id").alias("h"),
+        F.xxhash64(F.lit(seed), "whole", "id", "tie").alias("h"),
     ).withColumn("bucket", F.pmod("h", F.lit(buckets)))
     placed = running_sum(drawn, "leaf", "bucket", ["h", "tie"], "tokens")
     in_prefix = (F.col("rest") > 0.5) & (F.col("_before") + F.col("tokens") / 2 <= F.col("rest"))
@@ -107,10 +107,10 @@ def mix(
     return copies.select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch")).select("row.*", "epoch")
 
 
-def corpus_levels() -> list[Column]:
-    """Domain, language and source of a document."""
-    number = F.regexp_extract(F.col("source"), r"([0-9]+)$", 1).cast("int")
-    return [F.coalesce((F.floor(number / 5) % 4).cast("string"), F.lit("0")), F.col("lang"), F.col("source")]
+def corpus_levels(lang: str = "lang", source: str = "source") -> list[Column]:
+    """Domain, language and source of a document; a source without a number belongs to the first domain."""
+    number = F.regexp_extract(F.col(source), r"([0-9]+)$", 1).try_cast("long")
+    return [F.coalesce((F.floor(number / 5) % 4).cast("string"), F.lit("0")), F.col(lang), F.col(source)]
 
 
 CORPUS_WEIGHTS = [DOMAIN_WEIGHTS, {}, {}]
@@ -118,7 +118,5 @@ CORPUS_WEIGHTS = [DOMAIN_WEIGHTS, {}, {}]
 
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every copy of a document in a mix of the corpus's own size at the target weights."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "source", n_tokens(F.col("text")).alias("n_tokens"))
-    return mix(docs, corpus_levels(), CORPUS_WEIGHTS, tokens=F.col("n_tokens")).select(
-        "doc_id", "lang", "source", "n_tokens", "epoch"
-    )
+    docs = read_table(spark, sf_dir, "documents").withColumn("n_tokens", n_tokens(F.col("text")))
+    return mix(docs, corpus_levels(), CORPUS_WEIGHTS, tokens=F.col("n_tokens"))

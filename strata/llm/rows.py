@@ -35,8 +35,9 @@ def with_text_columns(
     (default all); an input column named like a new one is replaced.
     """
     kept = [c for c in (df.columns if carry is None else carry) if c not in fields.names]
-    body = F.encode(F.coalesce(F.col(text).cast("string"), F.lit("")), "UTF-8")
-    given = df.select(body.alias("_body"), *[F.col(c) for c in kept])
+    body = F.encode(F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")), "UTF-8")
+    # Python functions take no input columns with dots in their names, but may return them.
+    given = df.select(body.alias("_body"), *[F.col(f"`{c}`").alias(f"column{i}") for i, c in enumerate(kept)])
     types = to_arrow_schema(fields)
 
     def run(batches):
@@ -47,7 +48,8 @@ def with_text_columns(
                 columns = [pa.array(v, f.type) for v, f in zip(new, types)]
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *columns], names=[*kept, *fields.names])
 
-    schema = T.StructType([*given.schema.fields[1:], *fields.fields])
+    carried = [T.StructField(c, df.schema[c].dataType) for c in kept]
+    schema = T.StructType([*carried, *fields.fields])
     return given.mapInArrow(run, schema)
 
 
@@ -63,6 +65,22 @@ def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 4_000_000):
         yield batch.slice(start)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    while name in df.columns:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, dict[str, str], Callable[[DataFrame], DataFrame]]:
+    """``df`` with columns named by their number, the new names by the old ones, and a way back from any result.
+
+    An operator then can't mistake a column for one of its own results.
+    """
+    names = {c: f"column{i}" for i, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names, lambda out: out.select(*[F.col(n).alias(c) for c, n in names.items()])
+
+
 def group_key(*columns: str | Column) -> Column:
     """One non-null string per combination of values; a null is a value of its own."""
     return F.to_json(F.struct(*[(F.col(c) if isinstance(c, str) else c).alias(f"k{i}") for i, c in enumerate(columns)]))

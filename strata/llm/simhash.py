@@ -184,13 +184,14 @@ def _text_hash(text: str):
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: the one with the least id (rows without an id come last)."""
-    found = near_duplicates(docs, text, doc_id, **options)
-    key = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash")
+    found, kind = near_duplicates(docs, text, doc_id, **options), docs.schema[doc_id].dataType
+    no_id = F.lit("" if isinstance(kind, T.StringType) else 0).cast(kind)
+    key = F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", no_id).alias("id"), "text_hash")
     rows = found.groupBy("group", key.alias("key")).agg(F.count("*").alias("rows"))
     stay = settled(rows.groupBy("group").agg(F.min(F.struct("key", "rows")).alias("first")).select("first.key.*", "first.rows"))
     keys = ["none", "id", "text_hash"]
     packed = docs.select(
-        F.struct("*").alias("row"), F.col(doc_id).isNull().alias("none"), F.coalesce(doc_id, F.lit(0)).alias("id"),
+        F.struct("*").alias("row"), F.col(doc_id).isNull().alias("none"), F.coalesce(doc_id, no_id).alias("id"),
         _text_hash(text).alias("text_hash"),
     )
     kept = packed.join(stay.select(keys), keys, "left_semi")

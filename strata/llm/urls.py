@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.rows import settled, small_or_shuffled
+from strata.llm.rows import settled, small_or_shuffled, unused
 from strata.sources.tables import read_table
 
 # (host, path, verdict): a rule fits its host and all subdomains where the path starts with the rule's.
@@ -97,14 +97,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     pages and follows links; distrust starts at hosts with blocked pages and
     follows links backwards, to those who point there. A host is blocked if
     distrust makes up ``BLOCK_FROM`` of both; hosts that neither reaches are
-    allowed, as are null or unreadable URLs. Existing columns with the names
+    allowed, as are null or unreadable URLs. Repeated pages get equal verdicts,
+    an empty table an empty result. Existing columns with the names
     of the results are replaced.
     """
     spark = pages.sparkSession
     table = spark.createDataFrame(list(rules), "rule_host string, rule_path string, verdict string")
     host, path = host_and_path(F.col(url))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    sited = pages.select(*kept, host.alias("host"), path.alias("path"))
+    sited = pages.select(*[F.col(f"`{c}`") for c in kept], host.alias("host"), path.alias("path"))
     ruled = settled(match_rules(sited, table))
 
     judged = sited.select("host", "path").join(ruled, ["host", "path"]).groupBy("verdict", "host").agg(F.count("*").alias("n"))
@@ -117,11 +118,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     ranks = spread(links.select(F.lit("allow").alias("kind"), "src", "dst", "share").union(back), seeds)
     trust, distrust = (F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)) for kind in ("allow", "block"))
     hosts = ranks.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
+    by_host = unused(pages, "host_verdict")
     blocked = settled(hosts.where(F.col("distrust") >= BLOCK_FROM * (F.col("trust") + F.col("distrust"))).select(
-        "host", F.lit("block").alias("host_verdict")
+        "host", F.lit("block").alias(by_host)
     ))
     out = sited.join(ruled, ["host", "path"], "left").join(small_or_shuffled(blocked), "host", "left")
-    return out.select(*kept, "host", "path", "rule", F.coalesce("verdict", "host_verdict", F.lit("allow")).alias("verdict"))
+    return out.select(*[F.col(f"`{c}`") for c in kept], "host", "path", "rule", F.coalesce("verdict", by_host, F.lit("allow")).alias("verdict"))
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
