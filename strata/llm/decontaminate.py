@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from zlib import crc32
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,16 @@ from strata.sources.tables import read_table
 MOST_EDITS = 0.2
 # Documents are embedded from every fourth word on, items from every word on.
 STRIDE = 4
-# Words that a window's walk covers on average. Shorter items use the next shorter window.
+# Words of a window. Shorter items use the next shorter window; items with fewer words than
+# the last window and the stride take are searched for exact copies only.
 WINDOWS = (12, 6, 3)
-# Items with fewer words than this can't be told from ordinary text and are not searched.
-LEAST_WORDS = WINDOWS[-1] + STRIDE - 1
 # Hash tables and sampled positions in each. Where two embeddings differ at a fifth of
-# the positions, one table finds the window with a chance of 0.8 ** 6 = 0.26 and all 24
-# with 0.999; a longer item has several windows.
-TABLES = 24
+# the positions, one table finds the window with a chance of 0.8 ** 6 = 0.26; a longer item
+# has several windows. The tables share a few independent walks: one that is thrown off by an
+# edit near the start of a window doesn't spoil the others.
+TABLES = 48
 SAMPLES = 6
+WALKS = 8
 # Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 20_000
 
@@ -88,8 +90,8 @@ class ItemIndex:
         self.most_edits = most_edits
         rng = np.random.default_rng(seed)
         steps = 2 * WINDOWS[0]
-        #: Odd multipliers whose top bit decides if the walk moves on at a step: CGK's random functions.
-        self.moves = rng.integers(0, 2**31, steps).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+        #: Per walk, odd multipliers whose top bit decides if it moves on at a step: CGK's random functions.
+        self.moves = rng.integers(0, 2**31, (WALKS, steps)).astype(np.uint32) * np.uint32(2) + np.uint32(1)
         #: For every window length and table, a position from each of ``SAMPLES`` equal parts of the walk.
         self.samples = {
             words: [[int(rng.integers(2 * words * k // SAMPLES, max(2 * words * (k + 1) // SAMPLES, 2 * words * k // SAMPLES + 1)))
@@ -98,11 +100,17 @@ class ItemIndex:
         self.factors = rng.integers(0, 2**62, (TABLES, SAMPLES)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
         self.items = [(k, normal_words(text)) for k, text in items]
         self.grams: dict[int, dict[int, Counter]] = {}
+        self.short = ahocorasick.Automaton()
         found = defaultdict(list)
         for i, (_, words) in enumerate(self.items):
             size = next((w for w in WINDOWS if w + STRIDE - 1 <= len(words)), None)
             if size:
                 found[size] += [(i, o) for o in range(len(words) - size + 1)]
+            elif words:
+                name = b" ".join(words).decode()
+                self.short.add_word(name, (name, [*self.short.get(name, ("", []))[1], i]))
+        if self.short:
+            self.short.make_automaton()
         codes, starts = self.codes([words for _, words in self.items])
         self.tables = {}
         for size, windows in found.items():
@@ -128,14 +136,16 @@ class ItemIndex:
 
     def keys(self, codes: np.ndarray, at: np.ndarray, size: int) -> list[np.ndarray]:
         """Per table, the hash of the sampled positions of the CGK embedding of every window."""
-        keys = [np.zeros(len(at), np.uint64) for _ in range(TABLES)]
-        for step in range(2 * size):
-            code = codes[at]
-            for t, positions in enumerate(self.samples[size]):
-                for k, position in enumerate(positions):
-                    if position == step:
-                        keys[t] += (code + np.uint64(1)) * self.factors[t, k]
-            at = np.minimum(at + ((code * self.moves[step]) >> np.uint32(31)), len(codes) - 1)
+        keys, end = [np.zeros(len(at), np.uint64) for _ in range(TABLES)], at + size
+        for walk, moves in enumerate(self.moves):
+            now = at
+            for step in range(2 * size):
+                code = np.where(now < end, codes[np.minimum(now, end - 1)], np.uint32(0))  # nothing behind the window counts
+                for t in range(walk, TABLES, WALKS):
+                    for k, position in enumerate(self.samples[size][t]):
+                        if position == step:
+                            keys[t] += (code + np.uint64(1)) * self.factors[t, k]
+                now = now + ((code * moves[step]) >> np.uint32(31))
         return [k ^ (k << np.uint64(32)) for k in keys]
 
     def search(self, texts: Sequence[bytes]) -> list[list[dict]]:
@@ -156,13 +166,24 @@ class ItemIndex:
                     for j in range(a, b):
                         item, at = owners[j]
                         candidates[int(owner[i]), int(item)].add(int(offset[i]) - int(at))
-        found = [[] for _ in texts]
+        found = [self.exact(w) if self.short else [] for w in words]
         for (text, item), places in sorted(candidates.items()):
             edits = self.verify(words[text], item, places)
             if edits is not None:
                 found[text].append({"item_id": self.items[item][0], "edits": edits})
         return found
 
+    def exact(self, words: list[bytes]) -> list[dict]:
+        """The items too short for a window that a text holds word for word."""
+        text, found = b" ".join(words).decode(), set()
+        for last, (name, items) in self.short.iter(text):
+            edges = text[max(last - len(name), 0) : last - len(name) + 2], text[last : last + 2]
+            # Letters and digits of ASCII end at a blank; other scripts may go on without one.
+            if last - len(name) < 0 or not (edges[0].isascii() and edges[0].isalnum()):
+                if last + 1 == len(text) or not (edges[1].isascii() and edges[1].isalnum()):
+                    found.update(items)
+        return [{"item_id": self.items[i][0], "edits": 0} for i in sorted(found)]
+
     def verify(self, words: list[bytes], item: int, places: set[int]) -> int | None:
         """The first distance within the limit at the places proposed for an item."""
         wanted = b" ".join(self.items[item][1]).decode()
@@ -190,8 +211,8 @@ def find_items(
 
     Items are the stated query set; each pass over the documents ships a block
     of at most about ``ITEMS_PER_PASS`` to all tasks. Case, punctuation and
-    layout are ignored on both sides. Null or wordless texts hold nothing, and
-    items of fewer than ``LEAST_WORDS`` words are not searched. Repeated
+    layout are ignored on both sides. Null or wordless texts hold nothing;
+    items of very few words are found as exact copies only. Repeated
     rows get equal results, an empty table an empty one. An existing column ``leaks`` is replaced; ``carry`` names the columns to return.
     """
     kept = [c for c in (docs.columns if carry is None else carry) if c != "leaks"]

@@ -117,6 +117,18 @@ def test_items_are_found_despite_edits(spark, empty):
     assert decontaminate.drop_contaminated(empty, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_every_exact_item_is_found_whatever_its_length():
+    rng = random.Random(6)
+    items = [" ".join(prose(rng, n)) for n in range(1, 40) for _ in range(8)] + ["人工智能的历史很长", "word1 word2"]
+    index = decontaminate.ItemIndex([(i, t.encode()) for i, t in enumerate(items)])
+    texts = [" ".join([*prose(rng, rng.randrange(30)), t.upper(), *prose(rng, rng.randrange(30))]) for t in items[:-2]]
+    texts += ["关于人工智能的历史很长。", "Word1, word2!", "xword1 word2", "word1 word22", "Word1  word2 word3"]
+    found = [{x["item_id"] for x in hits} for hits in index.search([t.encode() for t in texts])]
+    assert all(i in hits for i, hits in enumerate(found[: len(items)]))
+    last = len(items) - 1
+    assert [last in hits for hits in found[-3:]] == [False, False, True]
+
+
 def test_toxic_words_are_learnt(spark, empty):
     rng = random.Random(4)
     # Made-up insults mark the toxic documents.
