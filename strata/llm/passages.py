@@ -11,7 +11,7 @@ repeat also find passages with changed words, and the words where they end.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable
 from zlib import crc32
 
@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.components import components
 from strata.llm.rows import settled, slices
 from strata.session import fresh_dir
 from strata.sources.tables import read_table
@@ -43,7 +42,6 @@ SIMILARITY = 0.8
 # reported from this many words.
 JOIN_WORDS = 6
 LEAST_WORDS = 20
-BUCKETS = 512
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -95,7 +93,7 @@ def pieces(text: bytes) -> tuple[np.ndarray, ...]:
 
 
 def paragraphs(text: bytes, repeated: list[int]) -> tuple[np.ndarray, ...]:
-    """(start, last, place, digest, bands) of the paragraphs around the cuts next to which a piece repeats.
+    """(start, last, place, digest, a value per band) of the paragraphs around the cuts next to which a piece repeats.
 
     ``repeated`` has the first words of such pieces. Paragraphs end with the
     text; their last shingles are then all the same. Only paragraphs that lie
@@ -110,7 +108,7 @@ def paragraphs(text: bytes, repeated: list[int]) -> tuple[np.ndarray, ...]:
     digest = _mix(_mix(own).sum(axis=1, dtype=np.uint64) + place)
     bands = [_mix(own + _mix(place + np.uint64(b + 1))[:, None]).min(axis=1) for b in range(BANDS)]
     last = np.full(len(start), len(h) - 1, np.int32)
-    return start.astype(np.int32), last, place.view(np.int64), digest.view(np.int64), np.stack(bands, 1).view(np.int64)
+    return start.astype(np.int32), last, *(x.view(np.int64) for x in (place, digest, *bands))
 
 
 def _around(h: np.ndarray, start: np.ndarray, margin: int) -> np.ndarray:
@@ -119,11 +117,10 @@ def _around(h: np.ndarray, start: np.ndarray, margin: int) -> np.ndarray:
     return h[np.clip(at, 0, len(h) - 1)] if len(start) else np.zeros(at.shape, np.uint64)
 
 
-def _bodies(text: bytes, wanted: list[dict]) -> tuple[np.ndarray, ...]:
+def _bodies(text: bytes, start: list[int], place: list[int], digest: list[int]) -> tuple[np.ndarray, ...]:
     """(place, digest, shingles) of some paragraphs; the shingles begin ``STEP`` words before and end as far behind."""
-    wide = _around(_shingles(text)[0], np.array([w["start"] for w in wanted], np.int64), STEP)
-    place, digest = (np.array([w[c] for w in wanted], np.int64) for c in ("place", "digest"))
-    return place, digest, (wide >> np.uint64(33)).astype(np.int32)
+    wide = _around(_shingles(text)[0], np.array(start, np.int64), STEP)
+    return np.array(place, np.int64), np.array(digest, np.int64), (wide >> np.uint64(33)).astype(np.int32)
 
 
 def _column(values: list[np.ndarray]) -> pa.Array:
@@ -152,55 +149,95 @@ def _each_text(docs: DataFrame, measure: Callable[..., tuple[np.ndarray, ...]],
     return given.mapInArrow(run, ", ".join([*[f"{c} long" for c in carry], fields]))
 
 
-def similar_sets(sets: list[set]) -> list[tuple[int, int]]:
-    """Pairs that connect all sets with a Jaccard similarity of ``SIMILARITY`` or more.
+def _rare_first(sets: np.ndarray) -> np.ndarray:
+    """The members of every row renumbered by how few rows of the table have them, the rarest first."""
+    _, member, often = np.unique(sets, return_inverse=True, return_counts=True)
+    rank = np.empty(len(often), np.int32)
+    rank[np.argsort(often, kind="stable")] = np.arange(len(often), dtype=np.int32)
+    return np.sort(rank[member.reshape(sets.shape)], axis=1)
+
+
+def similar_sets(ordered: list[list[int]]) -> tuple[list[tuple[int, int]], list[int]]:
+    """Pairs that connect all sets with a Jaccard similarity of ``SIMILARITY`` or more, and the component of each set.
+
+    Every set lists its rarest members first.
 
     Sets that similar share one of their few rarest members (a prefix filter),
     so even where all sets have a common member only few pairs are compared.
     """
-    often = Counter(x for s in sets for x in s)
-    holders, root, links = defaultdict(list), list(range(len(sets))), []
+    holders, root, links, sets = defaultdict(list), list(range(len(ordered))), [], []
 
     def find(i: int) -> int:
         while root[i] != i:
             root[i] = i = root[root[i]]
         return i
 
-    for i, own in enumerate(sets):
-        rare = sorted(own, key=lambda x: (often[x], x))[: len(own) - math.ceil(SIMILARITY * len(own)) + 1]
+    for i, members in enumerate(ordered):
+        own = set(members)
+        if len(own) < len(members):
+            members = list(dict.fromkeys(members))
+        rare = members[: len(own) - math.ceil(SIMILARITY * len(own)) + 1]
         for j in {j for x in rare for j in holders[x]}:
-            if find(i) != find(j) and len(own & sets[j]) >= SIMILARITY * len(own | sets[j]):
-                links.append((i, j))
-                root[find(i)] = find(j)
+            if find(i) != find(j):
+                both = len(own & sets[j])
+                if both >= SIMILARITY * (len(own) + len(sets[j]) - both):
+                    links.append((i, j))
+                    root[find(i)] = find(j)
         for x in rare:
             holders[x].append(i)
-    return links
+        sets.append(own)
+    return links, [find(i) for i in range(len(ordered))]
+
 
+def _common_part(own: list[int], other: set[int], inner: set[int]) -> tuple[int, int]:
+    """The first and last shingle of ``own`` that a similar paragraph shares, followed beyond the paragraph's ends."""
+    low = next(k for k in range(STEP, len(own)) if own[k] in inner)
+    high = next(k for k in range(len(own) - STEP - 1, -1, -1) if own[k] in inner)
+    while low > 0 and own[low - 1] in other:
+        low -= 1
+    while high + 1 < len(own) and own[high + 1] in other:
+        high += 1
+    return low - STEP, high - STEP
 
-def _verify(table: pa.Table) -> pa.Table:
-    """Links between the paragraphs of each place that are similar enough, both ways, with the first and last shingle of the passage in ``a`` that ``b`` shares."""
-    # Copies of a text bring the same paragraphs.
-    order = np.unique(table["digest"].to_numpy(), return_index=True)[1]
-    order = order[np.argsort(table["place"].to_numpy()[order], kind="stable")]
-    place, digest = table["place"].to_numpy()[order], table["digest"].to_numpy()[order]
-    shingles = table["shingles"].take(pa.array(order))
+
+def _verify(table: pa.Table) -> pa.RecordBatch:
+    """The paragraphs that are similar enough to another one of their place, with their component.
+
+    ``low_at`` and ``high_at`` are the first and last shingle of the passage
+    that a similar paragraph shares. Rows are sorted by place.
+    """
+    place, digest = table["place"].to_numpy(), table["digest"].to_numpy()
+    shingles = table["shingles"].combine_chunks().flatten().to_numpy().reshape(len(place), -1)
+    ordered = _rare_first(shingles[:, STEP:-STEP])
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    links = []
+    rows = []
     for a, b in zip(first, [*first[1:], len(place)]):
-        lists = shingles[a:b].to_pylist()
-        sets = [set(x[STEP:-STEP]) for x in lists]
-        for pair in similar_sets(sets):
-            for i, j in (pair, pair[::-1]):
-                own, other = lists[i], set(lists[j])
-                common = [k for k in range(STEP, len(own) - STEP) if own[k] in sets[j]]
-                low, high = common[0], common[-1]
-                while low > 0 and own[low - 1] in other:
-                    low -= 1
-                while high + 1 < len(own) and own[high + 1] in other:
-                    high += 1
-                links.append((digest[a + i], digest[a + j], low - STEP, high - STEP))
-    columns = np.array(links, np.int64).reshape(-1, 4).T
-    return pa.table(dict(zip(("a", "b", "low_at", "high_at"), columns)))
+        pairs, root = similar_sets(ordered[a:b].tolist())
+        lists = {i: shingles[a + i].tolist() for pair in pairs for i in pair}
+        sets = {i: (set(x), set(x[STEP:-STEP])) for i, x in lists.items()}
+        parts = defaultdict(list)
+        for i, j in pairs:
+            parts[i].append(_common_part(lists[i], *sets[j]))
+            parts[j].append(_common_part(lists[j], *sets[i]))
+        rows += [(digest[a + i], digest[a + root[i]], min(x[0] for x in at), max(x[1] for x in at)) for i, at in parts.items()]
+    columns = np.array(rows, np.int64).reshape(-1, 4).T
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["digest", "root", "low_at", "high_at"])
+
+
+def _verify_places(batches):
+    """``_verify`` over a stream of rows sorted by place; only a place that is not complete yet waits for the next batch."""
+    waiting = []
+    for batch in batches:
+        place = batch.column("place").to_numpy()
+        if not len(place):
+            continue
+        last = int(np.searchsorted(place, place[-1]))
+        if last or (waiting and waiting[-1].column("place")[-1].as_py() != place[0]):
+            yield _verify(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield _verify(pa.Table.from_batches(waiting))
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -213,20 +250,28 @@ def _stored(df: DataFrame, label: str) -> DataFrame:
 def near_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
     """(id, start, end, low): what paragraphs around repeated pieces share with similar ones of other documents."""
     places = found.where(F.col("end") - F.col("start") >= BLOCK).groupBy("body").agg(F.collect_set("start").alias("repeated"))
-    fields = "start int, last int, place long, digest long, bands array<long>"
+    bands = [f"band{b}" for b in range(BANDS)]
+    fields = ", ".join(["start int, last int, place long, digest long", *[f"{b} long" for b in bands]])
     parts = _stored(_each_text(docs.join(places, "body"), paragraphs, ["id", "body"], fields), "paragraphs")
+    # Copies of a text bring the same paragraphs: from here on each different one is a single row.
+    one = F.xxhash64("body", "start")
+    different = _stored(parts.groupBy("digest").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("body", one).alias("body"), F.min_by("start", one).alias("start"),
+        *[F.min(c).alias(c) for c in ("place", *bands)],
+    ), "different")
     # Only paragraphs that have a band value in common with a different one are compared.
-    banded = parts.withColumn("band", F.explode("bands")).drop("bands")
+    banded = different.select("digest", F.explode(F.array(*bands)).alias("band"))
     mixed = banded.groupBy("band").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b").select("band")
-    first = banded.join(_stored(mixed, "bands"), "band").groupBy("digest").agg(F.min(F.struct("body", "start", "place")).alias("p"))
-    wanted = first.select("digest", "p.*").groupBy("body").agg(F.collect_list(F.struct("start", "place", "digest")).alias("wanted"))
-    bodies = _each_text(docs.drop("id").join(wanted, "body").drop("body"), _bodies, [], "place long, digest long, shingles array<int>")
-    dealt = bodies.withColumn("task", F.pmod("place", F.lit(BUCKETS)))
-    links = settled(dealt.groupBy("task").applyInArrow(_verify, "a long, b long, low_at long, high_at long"))
-    near = components(links.select("a", "b")).toDF("digest", "root")
-    shared = links.groupBy(F.col("a").alias("digest")).agg(F.min("low_at").alias("low_at"), F.max("high_at").alias("high_at"))
-    counted = parts.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    grouped = counted.join(near.join(shared, "digest"), "digest", "left").where("root is not null or low != high").withColumn("root", F.coalesce("root", "digest"))
+    compared = banded.join(mixed, "band").select("digest").distinct()
+    each = [F.col(f"w.{c}").alias(c) for c in ("start", "place", "digest")]
+    wanted = different.join(compared, "digest").groupBy("body").agg(F.collect_list(F.struct("start", "place", "digest")).alias("w")).select("body", *each)
+    texts = docs.join(wanted, "body").dropDuplicates(["body"])
+    bodies = _each_text(texts.drop("id", "body"), _bodies, [], "place long, digest long, shingles array<int>")
+    # Similar paragraphs have their place in common, so the components of a place are whole within its task.
+    placed = bodies.repartition("place").sortWithinPartitions("place")
+    near = placed.mapInArrow(_verify_places, "digest long, root long, low_at long, high_at long")
+    grouped = different.select("digest", "low", "high").join(near, "digest", "left").where("root is not null or low != high")
+    grouped = _stored(grouped.withColumn("root", F.coalesce("root", "digest")), "grouped")
     lows = grouped.groupBy("root").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most")
     # Equal paragraphs of several documents are shared as a whole.
     whole = F.col("low") != F.col("high")
