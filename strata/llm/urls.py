@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +19,9 @@ RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-# Chance of following a link, and the total rank below which further steps are ignored.
+# Chance of following a link, and the part of a host's own rank below which what still arrives is ignored.
 DAMPING = 0.6
-LEAST_MASS = 1e-3
+LEAST_GAIN = 1e-3
 # A host is blocked from this share of distrust in its trust plus distrust.
 BLOCK_FROM = 0.5
 
@@ -74,20 +73,24 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """(kind, host, rank): personalised PageRank of each kind of seed over its own links.
 
     ``links`` has kind, src, dst and share, ``seeds`` kind, host and weight.
-    What a walk of k steps adds falls with ``DAMPING`` to the power k; steps
-    are added up until less than ``LEAST_MASS`` is on its way.
+    What a walk of k steps adds falls with ``DAMPING`` to the power k. Steps go
+    on until they reach no new host and add at most ``LEAST_GAIN`` of its rank
+    to any host, however little rank a far or small part of the graph has.
     """
     links = settled(links)
     moving = settled(seeds.select("kind", "host", F.col("weight").alias("rank")))
-    steps = [moving]
-    while (moving.agg(F.sum("rank")).first()[0] or 0.0) > LEAST_MASS:
+    ranks, gain = moving, 1.0
+    while gain > LEAST_GAIN:
         moving = settled(
             moving.withColumnRenamed("host", "src").join(links, ["kind", "src"]).groupBy("kind", F.col("dst").alias("host")).agg(
                 F.sum(F.col("rank") * F.col("share") * DAMPING).alias("rank")
             )
         )
-        steps.append(moving)
-    return reduce(DataFrame.union, steps).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        both = ranks.withColumn("new", F.lit(0.0)).union(moving.withColumn("new", F.col("rank")))
+        summed = settled(both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("new").alias("new")))
+        gain = summed.agg(F.max(F.col("new") / F.col("rank"))).first()[0] or 0.0
+        ranks = summed.drop("new")
+    return ranks
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url: str = "url", html: str = "html") -> DataFrame:

@@ -201,6 +201,19 @@ def test_urls_follow_rules_then_links(spark):
     }
 
 
+def test_distrust_follows_links_however_far_and_however_small_the_seed(spark):
+    # Made-up hosts: each of a chain links to the next, the last to a small blocked one; another blocked host has most pages.
+    rules = [("bad.org", "/", "block"), ("big.org", "/", "block")]
+    link = '<a href="http://{}/">'.format
+    chain = [f"h{i}.info" for i in range(25)]
+    rows = [(i, f"http://{h}/", link(after)) for i, (h, after) in enumerate(zip(chain, [*chain[1:], "bad.org"]))]
+    rows += [(100, "http://bad.org/", None), (101, "http://clean.info/", link("other.info"))]
+    rows += [(200 + i, "http://big.org/", None) for i in range(3000)]
+    judged = urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string"), rules)
+    verdict = {r["host"]: r["verdict"] for r in judged.select("host", "verdict").distinct().collect()}
+    assert all(verdict[h] == "block" for h in [*chain, "bad.org", "big.org"]) and verdict["clean.info"] == "allow"
+
+
 def test_shared_passages_are_found(docs, empty):
     found = passages.repeated_passages(docs).collect()
     spans = {r["doc_id"]: r for r in found}
