@@ -78,19 +78,19 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     to any host, however little rank a far or small part of the graph has.
     """
     links = settled(links)
-    moving = settled(seeds.select("kind", "host", F.col("weight").alias("rank")))
-    ranks, gain = moving, 1.0
+    # ``new`` is what the last step added to a host's rank: only that moves on, and one table a step holds both.
+    ranks = settled(seeds.select("kind", "host", F.col("weight").alias("rank"), F.col("weight").alias("new")))
+    gain = 1.0
     while gain > LEAST_GAIN:
-        moving = settled(
-            moving.withColumnRenamed("host", "src").join(links, ["kind", "src"]).groupBy("kind", F.col("dst").alias("host")).agg(
-                F.sum(F.col("rank") * F.col("share") * DAMPING).alias("rank")
-            )
+        moved = F.col("new") * F.col("share") * DAMPING
+        moving = ranks.where("new > 0").withColumnRenamed("host", "src").join(links, ["kind", "src"]).select(
+            "kind", F.col("dst").alias("host"), moved.alias("rank"), moved.alias("new")
         )
-        both = ranks.withColumn("new", F.lit(0.0)).union(moving.withColumn("new", F.col("rank")))
-        summed = settled(both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("new").alias("new")))
-        gain = summed.agg(F.max(F.col("new") / F.col("rank"))).first()[0] or 0.0
-        ranks = summed.drop("new")
-    return ranks
+        ranks = settled(
+            ranks.withColumn("new", F.lit(0.0)).union(moving).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("new").alias("new"))
+        )
+        gain = ranks.agg(F.max(F.col("new") / F.col("rank"))).first()[0] or 0.0
+    return ranks.drop("new")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, url: str = "url", html: str = "html") -> DataFrame:
