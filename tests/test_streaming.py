@@ -3,7 +3,9 @@ end with the same result as the batch computation over all the input."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -137,3 +139,13 @@ def test_final_windows_are_emitted_once_with_final_values(spark, feed):
                       ["dep_iata", "window_start"])
     assert joined.count() == got.count()
     assert joined.where("departures <> d2 or not (avg_dep_delay <=> a2)").count() == 0
+
+
+def test_history_reads_only_the_touched_flight_dates(spark, tmp_path):
+    log = str(tmp_path / "log")
+    rows = spark.range(6).selectExpr("date_add(date'2024-03-01', cast(id % 3 as int)) as flight_date", "id as update_id", "0L as batch_id")
+    rows.write.partitionBy("flight_date", "batch_id").parquet(log)
+    first = H.logged_updates(spark, log, rows.schema, [dt.date(2024, 3, 1)], until=0)
+    assert sorted(r["update_id"] for r in first.collect()) == [0, 3]
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*flight_date", plan)
