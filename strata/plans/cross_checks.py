@@ -1,13 +1,18 @@
-"""Reports that bring flights or sources together by time: the feed's view of each fetch, and broken transfers."""
+"""Reports that hold flights or sources against each other: the feed's view of each fetch, broken transfers, days fetched again."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata import schema as S
 from strata.operators.asof import latest_before
+from strata.operators.reshape import flatten
+from strata.plans.api_reports import BRONZE_SCAN_SQL
+from strata.plans.flat_sql import FLAT_CTE
 from strata.plans.flight_reports import SNAPSHOT_CTE, normalized_status, snapshot_of
 from strata.session import use_utc
+from strata.sources import envelope, records
 from strata.sources.tables import read_table
 
 NO_MESSAGE = "no message"
@@ -84,6 +89,57 @@ def missed_connections(spark: SparkSession, root: str) -> DataFrame:
     return transfers(snapshot_of(read_table(spark, root, "flight_records")))
 
 
+# A flight of a landed day, and what may change about it between two fetches.
+LANDED_FLIGHT = ["ingest_date", "flight_day", "flight_icao"]
+COMPARED_COLUMNS = sorted(set(S.FLAT_COLUMNS) - {"flight_date", "flight_icao"})
+
+
+def _last_fetched(flat: DataFrame) -> DataFrame:
+    """Each flight's rows of its latest fetch, repeated rows once; rows that name no flight or day are left out.
+
+    Ranks are cut down before the shuffle, so a flight fetched very often sends few rows.
+    """
+    known = flat.withColumn("flight_day", F.to_date("flight_date")).dropna(subset=LANDED_FLIGHT)
+    ranked = known.withColumn("age", F.rank().over(Window.partitionBy(*LANDED_FLIGHT).orderBy(F.desc("fetched_at"))))
+    return ranked.where("age = 1").groupBy(*LANDED_FLIGHT).agg(F.collect_set(F.struct(*COMPARED_COLUMNS)).alias("versions"))
+
+
+def differing_flights(landed: DataFrame, fetched: DataFrame) -> DataFrame:
+    """What a second fetch of whole days says otherwise than the rows landed before.
+
+    Both sides hold flat rows with ``ingest_date`` and ``fetched_at``; only days
+    with fetched rows are compared. A flight is 'added', 'missing' or
+    'changed'. One fetch can hold several records of a flight: a column has
+    changed when no record of one side agrees with one of the other.
+    """
+    days = fetched.select("ingest_date").distinct()
+    new = _last_fetched(fetched).withColumnRenamed("versions", "new")
+    old = _last_fetched(landed.join(days, "ingest_date", "left_semi")).withColumnRenamed("versions", "old")
+
+    def differs(column: str):
+        return ~F.exists("new", lambda a: F.exists("old", lambda b: a[column].eqNullSafe(b[column])))
+
+    names = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in COMPARED_COLUMNS]))
+    both = F.col("new").isNotNull() & F.col("old").isNotNull()
+    compared = new.join(old, LANDED_FLIGHT, "full_outer").select(
+        *LANDED_FLIGHT, F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "missing").otherwise("changed").alias("change"),
+        F.when(both, names).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    )
+    return compared.where("change != 'changed' or size(changed_columns) > 0")
+
+
+def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Flights that API pages fetched for already landed days add, change or no longer hold."""
+    use_utc(spark)
+    committed = read_table(spark, root, "lake_commits").where("layer = 'bronze' and has_success").select("ingest_date")
+    # The first good page of a request is found among all of its pages, then days are chosen.
+    again = envelope.records(read_table(spark, root, "api_pages")).join(committed, "ingest_date", "left_semi")
+    landed = flatten(
+        read_table(spark, root, "flight_records"), S.FLAT_PREFIXES, keep=["ingest_date", "fetched_at", *[f.name for f in S.RECORD_SCHEMA.fields]]
+    )
+    return differing_flights(landed, records.flat_from_json(again, keep=["ingest_date", "fetched_at"]))
+
+
 # --- the same reports in plain SQL, as a cross-check -----------------------------
 
 STATUS_FEED_AUDIT_SQL = """WITH r AS (
@@ -104,3 +160,21 @@ SELECT a.arr_iata AS airport, a.airline_icao, count(*)::BIGINT AS connections,
 FROM f a JOIN f b ON a.airline_icao = b.airline_icao AND a.arr_iata = b.dep_iata AND a.dep_iata <> b.arr_iata
   AND b.dep_scheduled BETWEEN a.arr_scheduled + INTERVAL 45 MINUTE AND a.arr_scheduled + INTERVAL 240 MINUTE
 GROUP BY 1, 2"""
+
+_SAME = ", ".join(f"bool_or(n.{c} IS NOT DISTINCT FROM o.{c}) AS {c}" for c in COMPARED_COLUMNS)
+_CHANGED = ", ".join(f"CASE WHEN NOT {c} THEN '{c}' END" for c in COMPARED_COLUMNS)
+_FLIGHT = "flight_date::DATE AS flight_day"
+_LATEST = "QUALIFY rank() OVER (PARTITION BY ingest_date, flight_date::DATE, flight_icao ORDER BY fetched_at DESC) = 1"
+REFETCH_CHANGES_SQL = f"""WITH scan AS ({BRONZE_SCAN_SQL}),
+fresh AS (SELECT p.ingest_date, p.fetched_at, scan.* FROM scan JOIN api_pages p USING (page_id)
+          WHERE p.ingest_date IN (SELECT ingest_date FROM lake_commits WHERE layer = 'bronze' AND has_success)),
+{FLAT_CTE.replace("ingest_date", "ingest_date, fetched_at", 1)},
+n AS (SELECT *, {_FLIGHT} FROM fresh WHERE flight_date IS NOT NULL AND flight_icao IS NOT NULL {_LATEST}),
+o AS (SELECT *, {_FLIGHT} FROM flat WHERE flight_date IS NOT NULL AND flight_icao IS NOT NULL
+      AND ingest_date IN (SELECT ingest_date FROM fresh) {_LATEST}),
+pairs AS (SELECT n.ingest_date, n.flight_day, n.flight_icao, {_SAME}
+          FROM n JOIN o ON n.ingest_date = o.ingest_date AND n.flight_day = o.flight_day AND n.flight_icao = o.flight_icao GROUP BY 1, 2, 3),
+changed AS (SELECT ingest_date, flight_day, flight_icao, list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed_columns FROM pairs)
+SELECT ingest_date, flight_day, flight_icao, 'changed' AS change, changed_columns FROM changed WHERE len(changed_columns) > 0
+UNION ALL SELECT DISTINCT ingest_date, flight_day, flight_icao, 'added', []::VARCHAR[] FROM n ANTI JOIN o USING (ingest_date, flight_day, flight_icao)
+UNION ALL SELECT DISTINCT ingest_date, flight_day, flight_icao, 'missing', []::VARCHAR[] FROM o ANTI JOIN n USING (ingest_date, flight_day, flight_icao)"""

@@ -117,6 +117,65 @@ def cancellation_alerts(updates: DataFrame) -> DataFrame:
     )
 
 
+# Statuses that end a flight, and how long after its departure one of them is due.
+END_STATUSES = ["landed", "diverted", "incident", "cancelled"]
+SILENCE_LIMIT_MICROS = 24 * 3600 * 1_000_000
+# A flight's first departure message; times are microseconds since 1970.
+DEPARTURE = ["received", "update_id", "dep_iata", "arr_iata", "event"]
+DEPARTURE_SCHEMA = "received long, update_id long, dep_iata string, arr_iata string, event long"
+
+
+def _silence(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a flight's first departure message and first end; alert once the deadline between them has passed."""
+    *departure, ended, settled = state.get if state.exists else (*[None] * len(DEPARTURE), None, False)
+    if settled:
+        return
+    for rows in filter(len, batches):  # a timeout comes with an empty one
+        for first in rows[rows["active"]].nsmallest(1, ["received", "update_id"])[DEPARTURE].astype(object).itertuples(index=False):
+            if departure[0] is None or first[:2] < tuple(departure[:2]):
+                departure = [None if pd.isna(x) else x for x in first]
+        ends = rows.loc[rows["ends"], "received"]
+        if len(ends):
+            ended = min(int(ends.min()), ended or int(ends.min()))
+    if departure[0] is not None:
+        deadline = departure[0] + SILENCE_LIMIT_MICROS
+        # Spark keeps its clock in whole milliseconds, one behind the latest message.
+        due = deadline // 1000 - 1
+        if ended is not None and ended <= deadline:
+            settled = True
+        elif due < state.getCurrentWatermarkMs():
+            settled = True
+            yield pd.DataFrame([[*key, *departure, deadline]], columns=[*FLIGHT_KEY, *DEPARTURE, "deadline"])
+        else:
+            state.setTimeoutTimestamp(due)
+    if departure[0] is not None or ended is not None:
+        state.update((*departure, ended, settled))
+
+
+def silent_flights(updates: DataFrame) -> DataFrame:
+    """One alert per flight that departed and whose end the feed has not reported 24 hours later.
+
+    Time is the feed's own: an alert is raised when a message about any flight
+    is received after the deadline, and stands even if the missing message
+    still comes. The feed must come in receive order; then the alerts don't
+    depend on how it is cut into batches. A flight's state is one message and
+    one time, however many messages it has; redelivered ones change nothing.
+    """
+    status = F.coalesce(normalized_status(F.col("flight_status")), F.lit(""))
+    # Every message moves the clock, so none is filtered out before the state.
+    messages = updates.withWatermark("received_at", "1 millisecond").select(
+        *FLIGHT_KEY, "received_at", F.unix_micros("received_at").alias("received"), "update_id", "dep_iata", "arr_iata",
+        F.unix_micros("event_time").alias("event"), (status == "active").alias("active"), status.isin(END_STATUSES).alias("ends"),
+    )
+    alerts = messages.groupBy(*FLIGHT_KEY).applyInPandasWithState(
+        _silence, f"flight_date date, flight_icao string, {DEPARTURE_SCHEMA}, deadline long",
+        f"{DEPARTURE_SCHEMA}, ended long, settled boolean", "append", GroupStateTimeout.EventTimeTimeout,
+    )
+    return alerts.select(
+        *FLIGHT_KEY, "dep_iata", "arr_iata", "update_id", F.timestamp_micros("event").alias("event_time"), F.timestamp_micros("deadline").alias("deadline")
+    )
+
+
 # --- sinks --------------------------------------------------------------------
 
 def changelog_writer(path: str):

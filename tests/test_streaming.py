@@ -8,6 +8,7 @@ import os
 import re
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,37 @@ def test_alerts_are_raised_once_per_flight(spark, feed):
     assert _rows(got.select(*first.columns)) == _rows(first)
 
 
+# Made-up messages in receive order: flight, status, hours after the start.
+SILENCE_FEED = [
+    ("ends", "active", 0), ("quiet", "scheduled", 0), ("quiet", "active", 1), ("late end", "Active ", 1), ("ended before", "landed", 1),
+    ("ended before", "active", 2), ("just in time", "active", 3), ("quiet", "active", 5), ("ends", "landed", 9), ("just in time", "cancelled", 27),
+    ("late end", "landed", 28), ("too early to tell", "active", 30), ("last", "active", 30), ("other", "scheduled", 54),
+]
+
+
+@pytest.mark.parametrize("per_file", [1, 3, 14])
+def test_silent_flights_are_reported_once_however_the_feed_is_cut(spark, per_file):
+    staging = tempfile.mkdtemp(prefix="strata-silence-")
+    start, day = dt.datetime(2024, 3, 1), dt.date(2024, 3, 1)
+    names = ["flight_date", "flight_icao", "flight_status", "received_at", "event_time", "update_id", "dep_iata", "arr_iata"]
+    rows = [(day, f, s, start + dt.timedelta(hours=h), start, i, "AAA", None) for i, (f, s, h) in enumerate(SILENCE_FEED)]
+    table = pa.table(dict(zip(names, map(list, zip(*rows))))).cast(pa.schema([
+        ("flight_date", pa.date32()), ("flight_icao", pa.string()), ("flight_status", pa.string()), ("received_at", pa.timestamp("us", "UTC")),
+        ("event_time", pa.timestamp("us", "UTC")), ("update_id", pa.int64()), ("dep_iata", pa.string()), ("arr_iata", pa.string()),
+    ]))
+    live = os.path.join(staging, "in")
+    os.makedirs(live)
+    for i in range(0, len(rows), per_file):
+        path = os.path.join(live, f"part-{i:02}.parquet")
+        pq.write_table(table.slice(i, per_file), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out, ck = os.path.join(staging, "out"), os.path.join(staging, "ck")
+    for _ in range(2):  # the second run finds nothing new
+        S.start_append(S.silent_flights(_stream(spark, live, spark.read.parquet(live))), out, ck).awaitTermination()
+    got = spark.read.parquet(out).select("flight_icao", "update_id", F.unix_timestamp("deadline") - F.unix_timestamp("event_time")).collect()
+    assert sorted(map(tuple, got)) == [("late end", 3, 25 * 3600), ("quiet", 2, 25 * 3600)]
+
+
 def test_incremental_history_matches_batch(spark, feed):
     out = _run_in_two_goes(spark, feed, lambda s, lg, h, c: H.start_history(s, lg, h, c), "log", "history", "ck")
     got = H.current_history(spark, os.path.join(out, "history"))
