@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.rows import settled, slices
 from strata.session import fresh_dir
@@ -146,7 +147,7 @@ def _each_text(docs: DataFrame, measure: Callable[..., tuple[np.ndarray, ...]],
                 kept = [part.column(part.schema.get_field_index(c)).take(owner) for c in carry]
                 yield pa.RecordBatch.from_arrays([*kept, *map(_column, zip(*rows))], names=[*carry, *names])
 
-    return given.mapInArrow(run, ", ".join([*[f"{c} long" for c in carry], fields]))
+    return given.mapInArrow(run, ", ".join([*[f"{c} {given.schema[c].dataType.simpleString()}" for c in carry], fields]))
 
 
 def _rare_first(sets: np.ndarray) -> np.ndarray:
@@ -292,11 +293,15 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     similar passages the one in the document with the least id stays
     (``removed`` is false); the others can be cut. Repeats within one document
     are left alone. Null and short texts have no passages; rows without an id
-    count as one document; an empty table gives an empty result.
+    count as one document; an empty table gives an empty result. Ids other than
+    whole numbers are taken as texts, in their order.
     """
-    unnamed = F.lit(-(2**63))
-    body = F.col(text).cast("string")
-    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), unnamed).alias("id"), F.xxhash64(body).alias("body"), body.alias("text"))
+    named_by, body = F.col(f"`{doc_id}`"), F.col(f"`{text}`").cast("string")
+    if isinstance(docs.schema[doc_id].dataType, T.IntegralType):
+        given, unnamed, back = named_by.cast("long"), F.lit(-(2**63)), lambda c: F.col(c)
+    else:  # a mark before each id tells the empty one from none
+        given, unnamed, back = F.concat(F.lit("="), named_by.cast("string")), F.lit(""), lambda c: F.substr(c, F.lit(2))
+    docs = docs.select(F.coalesce(given, unnamed).alias("id"), F.xxhash64(body).alias("body"), body.alias("text"))
     parts = _stored(_each_text(docs, pieces, ["id", "body"], "start int, end int, digest long"), "pieces")
     counted = parts.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     repeated = _stored(counted.where("low != high").select("digest", "low"), "repeated")
@@ -313,7 +318,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     kept, cut = runs.where("not removed").alias("k"), runs.where("removed").alias("c")
     inside = (F.col("k.id") == F.col("c.id")) & (F.col("k.start_word") >= F.col("c.start_word")) & (F.col("k.end_word") <= F.col("c.end_word"))
     runs = runs.where("removed").union(kept.join(cut, inside, "left_anti"))
-    named = lambda c: F.when(F.col(c) != unnamed, F.col(c))
+    named = lambda c: F.when(F.col(c) != unnamed, back(c))
     return runs.select(named("id").alias("doc_id"), "start_word", "end_word", named("low").alias("first_doc_id"), "removed")
 
 

@@ -251,3 +251,10 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert found == 500
     # Near an end, the changed word and at most STEP words behind it can be left out.
     assert sum(x == 0 for x in off) >= 0.9 * len(off) and max(off) <= passages.STEP + 1
+
+
+def test_passages_of_documents_with_text_ids(spark):
+    shared = " ".join(f"word{i * 37 % 101}" for i in range(60))
+    rows = [("b", f"before it {shared}"), ("", f"{shared} and after"), (None, f"elsewhere {shared}"), ("c", "nothing shared")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "`doc.id` string, text string"), doc_id="doc.id").collect()
+    assert {(r["doc_id"], r["first_doc_id"], r["removed"]) for r in found} == {(None, None, False), ("", None, True), ("b", None, True)}
