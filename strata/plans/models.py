@@ -4,7 +4,8 @@ Training and scoring are distributed: features are built with DataFrame
 expressions, categorical codes are indexed and one-hot encoded, and the
 estimators (linear and logistic regression by L-BFGS, k-means) aggregate
 gradients or centroids across partitions. Models train on flight days up to
-a cut-off and score the days after it, as they would on tomorrow's feed.
+a cut-off and score the days after it, as they would on tomorrow's feed. The
+rows they learn from are stored once, as fitting goes over them many times.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.flight_reports import operated
+from strata.session import stored
 
 TRAIN_UNTIL = dt.date(2024, 3, 21)
 CATEGORICAL = ["airline_icao", "dep_iata", "arr_iata"]
@@ -66,7 +68,7 @@ def arrival_delay_model(
     rows = operated(spark, root).where(
         (F.col("flight_status") == "landed") & F.col("arr_delay").isNotNull()
     )
-    data = delay_features(rows).withColumn("label", F.col("arr_delay").cast("double"))
+    data = stored(delay_features(rows).withColumn("label", F.col("arr_delay").cast("double")), "arrival-features")
     cat_stages, encoded = _categorical_stages(CATEGORICAL + ["dep_hour"])
     assembler = VectorAssembler(
         inputCols=["dep_delay_x", "dep_delay_missing", "block_minutes", "block_missing", *encoded],
@@ -95,12 +97,12 @@ def cancellation_model(spark: SparkSession, root: str, train_until: dt.date = TR
     endpoints, and UTC hour and weekday of the scheduled departure.
     """
     rows = operated(spark, root).where(F.col("flight_status").isNotNull())
-    data = _with_codes(rows, CATEGORICAL).select(
+    data = stored(_with_codes(rows, CATEGORICAL).select(
         "*",
         F.coalesce(F.hour("dep_scheduled").cast("string"), F.lit(MISSING_CODE)).alias("dep_hour_code"),
         F.coalesce(F.dayofweek("dep_scheduled").cast("string"), F.lit(MISSING_CODE)).alias("dep_weekday_code"),
         (F.col("flight_status") == "cancelled").cast("double").alias("label"),
-    )
+    ), "cancellation-features")
     cat_stages, encoded = _categorical_stages(CATEGORICAL + ["dep_hour", "dep_weekday"])
     assembler = VectorAssembler(inputCols=encoded, outputCol="features")
     model = Pipeline(stages=[*cat_stages, assembler, LogisticRegression(regParam=0.01, maxIter=100)]).fit(
@@ -139,7 +141,7 @@ def delay_cluster_airports(spark: SparkSession, root: str, k: int = 4, seed: int
 
     Output: one row per airport with its profile and ``cluster`` (0..k-1).
     """
-    profiles = airport_delay_profiles(spark, root)
+    profiles = stored(airport_delay_profiles(spark, root), "airport-profiles")
     assembler = VectorAssembler(
         inputCols=["avg_dep_delay", "avg_arr_delay", "cancel_share"], outputCol="raw"
     )
