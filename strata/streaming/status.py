@@ -31,13 +31,17 @@ LATENESS_LIMIT = "6 hours"
 LATENESS_LIMIT_SECONDS = 6 * 3600
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet table ``<root>/<name>.parquet`` as a stream of its files."""
+# Every micro-batch opens and commits the whole streaming state, so its size is set by data, not by how many files hold it.
+BYTES_PER_BATCH = 256 * 1024 * 1024
+
+
+def read_table_stream(spark: SparkSession, root: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The Parquet table ``<root>/<name>.parquet`` as a stream of its files, oldest first, about ``bytes_per_batch`` at a time."""
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("basePath", root)
         .parquet(f"{root.rstrip('/')}/{name}*.parquet")
     )

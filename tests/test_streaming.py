@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -60,6 +61,17 @@ def _run_in_two_goes(spark, feed, start, *paths):
     return staging
 
 
+def test_small_files_share_a_batch_and_large_ones_do_not(spark, feed, tmp_path):
+    root = tmp_path / "tables"
+    shutil.copytree(feed[0], root / "status_updates.parquet")
+    size = os.path.getsize(feed[1][0])
+    for name, limit, batches in (("default", {}, 1), ("by bytes", {"bytes_per_batch": size + 1}, len(feed[1]))):
+        src = S.read_table_stream(spark, str(root), "status_updates", **limit)
+        S.start_append(src, str(tmp_path / name), str(tmp_path / f"{name} ck")).awaitTermination()
+        assert len([f for f in os.listdir(tmp_path / f"{name} ck" / "commits") if f.isdigit()]) == batches
+        assert spark.read.parquet(str(tmp_path / name)).count() == feed[2].count()
+
+
 def test_dedup_across_batches_and_restart(spark, feed):
     out = _run_in_two_goes(spark, feed, lambda s, o, c: S.start_append(S.unique(s), o, c), "out", "ck")
     got = spark.read.parquet(os.path.join(out, "out"))
