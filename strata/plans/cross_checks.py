@@ -114,7 +114,8 @@ def differing_flights(landed: DataFrame, fetched: DataFrame) -> DataFrame:
     """
     days = fetched.select("ingest_date").distinct()
     new = _last_fetched(fetched).withColumnRenamed("versions", "new")
-    old = _last_fetched(landed.join(days, "ingest_date", "left_semi")).withColumnRenamed("versions", "old")
+    # One row a day: sent to every task, so the landed rows are not gathered by day.
+    old = _last_fetched(landed.join(F.broadcast(days), "ingest_date", "left_semi")).withColumnRenamed("versions", "old")
 
     def differs(column: str):
         return ~F.exists("new", lambda a: F.exists("old", lambda b: a[column].eqNullSafe(b[column])))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from strata import schema as S
 from strata.operators.asof import latest_before
 from strata.plans import cross_checks, gold_tables
 from strata.session import fresh_dir
@@ -87,3 +89,15 @@ def test_merged_days_answer_for_any_period(spark, medium):
                 low = sum(n for d, n in counts.items() if d < r[name]) + 1
                 rank, high = math.ceil(q * len(delays)), low + counts[r[name]] - 1
                 assert max(low - rank, rank - high, 0) <= max(1, 0.01 * len(delays)), (name, r)
+
+
+def test_landed_rows_are_not_gathered_by_day_to_find_days_fetched_again(spark):
+    fields = ", ".join(f"{c} {S.FLAT_TYPES[c].simpleString()}" for c in S.FLAT_COLUMNS)
+    rows = spark.createDataFrame([(None,) * (2 + len(S.FLAT_COLUMNS))], f"ingest_date date, fetched_at timestamp, {fields}")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent whole
+    try:
+        plan = cross_checks.differing_flights(rows, rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert re.search(r"BroadcastHashJoin \[ingest_date#\d+\], \[ingest_date#\d+\], LeftSemi", plan)
