@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -288,3 +289,16 @@ def test_backfill_resumes_after_the_last_finished_group(spark, lake, monkeypatch
     assert report == {days[1]: (True, 2), days[2]: (True, 0)}
     assert files() == before
     assert jobs.ready_days(spark, lake).count() == 0
+
+
+def test_landed_records_are_stored_compressed(spark, tmp_path):
+    record = json.dumps({"flight_status": "active", "departure": {"airport": "Zürich"}}, ensure_ascii=False)
+    landed = spark.range(2000).selectExpr(
+        "date'2024-03-01' as ingest_date", "id as request_id", "id as page_id", "0 as record_pos", "timestamp'2024-03-01 06:00:00' as fetched_at"
+    ).withColumn("record", F.lit(record))
+    lake = Lake(str(tmp_path))
+    lake.write_bronze_days(landed)
+    files = [p for p in (tmp_path / "bronze").rglob("part-*") if p.is_file()]
+    assert sum(p.stat().st_size for p in files) < 2000 * len(record) / 4
+    stored = lake.read_bronze(spark, committed_only=False)
+    assert stored.where("departure.airport = 'Zürich'").select("request_id").distinct().count() == 2000
