@@ -302,3 +302,4 @@ def test_landed_records_are_stored_compressed(spark, tmp_path):
     assert sum(p.stat().st_size for p in files) < 2000 * len(record) / 4
     stored = lake.read_bronze(spark, committed_only=False)
     assert stored.where("departure.airport = 'Zürich'").select("request_id").distinct().count() == 2000
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000  # the JVM compiles no larger method
