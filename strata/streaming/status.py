@@ -15,6 +15,7 @@ is its row from the highest batch.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -129,31 +130,37 @@ DEPARTURE = ["received", "update_id", "dep_iata", "arr_iata", "event"]
 DEPARTURE_SCHEMA = "received long, update_id long, dep_iata string, arr_iata string, event long"
 
 
+# Flights are judged in so many groups, a whole group at a time: calling Python for each flight costs far more than its work.
+FLIGHT_GROUPS = 2048
+FLIGHT_STATE = {"received": "Int64", "update_id": "Int64", "event": "Int64", "ended": "Int64", "settled": "boolean"}
+
+
 def _silence(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a flight's first departure message and first end; alert once the deadline between them has passed."""
-    *departure, ended, settled = state.get if state.exists else (*[None] * len(DEPARTURE), None, False)
-    if settled:
-        return
+    """Keep each flight's first departure message and first end; alert once the deadline between them has passed."""
+    parts = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
     for rows in filter(len, batches):  # a timeout comes with an empty one
-        for first in rows[rows["active"]].nsmallest(1, ["received", "update_id"])[DEPARTURE].astype(object).itertuples(index=False):
-            if departure[0] is None or first[:2] < tuple(departure[:2]):
-                departure = [None if pd.isna(x) else x for x in first]
-        ends = rows.loc[rows["ends"], "received"]
-        if len(ends):
-            ended = min(int(ends.min()), ended or int(ends.min()))
-    if departure[0] is not None:
-        deadline = departure[0] + SILENCE_LIMIT_MICROS
-        # Spark keeps its clock in whole milliseconds, one behind the latest message.
-        due = deadline // 1000 - 1
-        if ended is not None and ended <= deadline:
-            settled = True
-        elif due < state.getCurrentWatermarkMs():
-            settled = True
-            yield pd.DataFrame([[*key, *departure, deadline]], columns=[*FLIGHT_KEY, *DEPARTURE, "deadline"])
-        else:
-            state.setTimeoutTimestamp(due)
-    if departure[0] is not None or ended is not None:
-        state.update((*departure, ended, settled))
+        ends = rows.loc[rows["ends"], [*FLIGHT_KEY, "received"]].rename(columns={"received": "ended"})
+        parts += [rows.loc[rows["active"], [*FLIGHT_KEY, *DEPARTURE]], ends]
+    parts = [p.astype({c: kind for c, kind in FLIGHT_STATE.items() if c in p}) for p in parts if len(p)]
+    if not parts:
+        return
+    flights = pd.concat(parts, ignore_index=True).reindex(columns=[*FLIGHT_KEY, *DEPARTURE, "ended", "settled"]).astype(FLIGHT_STATE)
+    flights["settled"] = flights["settled"].fillna(False)
+    same = flights.groupby(FLIGHT_KEY, dropna=False, sort=False)
+    flights["ended"], flights["settled"] = same["ended"].transform("min"), same["settled"].transform("max")
+    flights = flights.sort_values(["received", "update_id"]).drop_duplicates(FLIGHT_KEY, ignore_index=True)
+    deadline = flights["received"] + SILENCE_LIMIT_MICROS
+    # Spark keeps its clock in whole milliseconds, one behind the latest message.
+    due = deadline // 1000 - 1
+    waiting = flights["received"].notna() & ~flights["settled"] & ~(flights["ended"] <= deadline).fillna(False)
+    silent = waiting & (due < state.getCurrentWatermarkMs()).fillna(False)
+    flights["settled"] |= flights["received"].notna() & ~(waiting & ~silent)
+    if (waiting & ~silent).any():
+        state.setTimeoutTimestamp(int(due[waiting & ~silent].min()))
+    flights.to_feather(kept := io.BytesIO())
+    state.update((kept.getvalue(),))
+    if silent.any():
+        yield flights[silent].assign(deadline=deadline[silent])[[*FLIGHT_KEY, *DEPARTURE, "deadline"]]
 
 
 def silent_flights(updates: DataFrame) -> DataFrame:
@@ -168,12 +175,13 @@ def silent_flights(updates: DataFrame) -> DataFrame:
     status = F.coalesce(normalized_status(F.col("flight_status")), F.lit(""))
     # Every message moves the clock, so none is filtered out before the state.
     messages = updates.withWatermark("received_at", "1 millisecond").select(
+        F.pmod(F.xxhash64(*FLIGHT_KEY), F.lit(FLIGHT_GROUPS)).alias("flight_group"),
         *FLIGHT_KEY, "received_at", F.unix_micros("received_at").alias("received"), "update_id", "dep_iata", "arr_iata",
         F.unix_micros("event_time").alias("event"), (status == "active").alias("active"), status.isin(END_STATUSES).alias("ends"),
     )
-    alerts = messages.groupBy(*FLIGHT_KEY).applyInPandasWithState(
+    alerts = messages.groupBy("flight_group").applyInPandasWithState(
         _silence, f"flight_date date, flight_icao string, {DEPARTURE_SCHEMA}, deadline long",
-        f"{DEPARTURE_SCHEMA}, ended long, settled boolean", "append", GroupStateTimeout.EventTimeTimeout,
+        "flights binary", "append", GroupStateTimeout.EventTimeTimeout,
     )
     return alerts.select(
         *FLIGHT_KEY, "dep_iata", "arr_iata", "update_id", F.timestamp_micros("event").alias("event_time"), F.timestamp_micros("deadline").alias("deadline")
