@@ -97,13 +97,28 @@ ALERT_SCHEMA = (
 )
 
 
-def _first_cancellation(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+# Flights are judged in so many groups, a whole group at a time: calling Python for each flight costs far more than its work.
+FLIGHT_GROUPS = 2048
+
+
+def flight_group() -> F.Column:
+    return F.pmod(F.xxhash64(*FLIGHT_KEY), F.lit(FLIGHT_GROUPS)).alias("flight_group")
+
+
+def _first_cancellations(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first cancellation of each flight that has no alert yet; the state lists the flights that have one."""
     frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
+    if not frames:
         return
     rows = pd.concat(frames).sort_values(["received_at", "update_id"])
-    state.update((True,))
-    yield rows.head(1)[["flight_date", "flight_icao", "dep_iata", "update_id", "event_time", "received_at"]]
+    alerted = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
+    flights = pd.concat([*alerted, rows[FLIGHT_KEY]], ignore_index=True)
+    fresh = ~flights.duplicated()
+    first = rows[fresh.to_numpy()[len(flights) - len(rows):]]
+    if len(first):
+        flights[fresh].reset_index(drop=True).to_feather(kept := io.BytesIO())
+        state.update((kept.getvalue(),))
+        yield first[[*FLIGHT_KEY, "dep_iata", "update_id", "event_time", "received_at"]]
 
 
 def cancellation_alerts(updates: DataFrame) -> DataFrame:
@@ -111,14 +126,14 @@ def cancellation_alerts(updates: DataFrame) -> DataFrame:
     cancellation for it, from the first such message in receive order. So the
     alerts don't depend on how the feed is cut into batches.
 
-    The per-flight state is one flag, so it stays small however long the
-    stream runs; a flight already alerted is never alerted again.
+    The state holds the keys of the flights alerted so far, nothing else of
+    them; a flight already alerted is never alerted again.
     """
     cancelled = updates.where(normalized_status(F.col("flight_status")) == "cancelled").select(
-        "flight_date", "flight_icao", "dep_iata", "update_id", "event_time", "received_at"
+        flight_group(), *FLIGHT_KEY, "dep_iata", "update_id", "event_time", "received_at"
     )
-    return cancelled.groupBy(*FLIGHT_KEY).applyInPandasWithState(
-        _first_cancellation, ALERT_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout
+    return cancelled.groupBy("flight_group").applyInPandasWithState(
+        _first_cancellations, ALERT_SCHEMA, "flights binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -130,8 +145,6 @@ DEPARTURE = ["received", "update_id", "dep_iata", "arr_iata", "event"]
 DEPARTURE_SCHEMA = "received long, update_id long, dep_iata string, arr_iata string, event long"
 
 
-# Flights are judged in so many groups, a whole group at a time: calling Python for each flight costs far more than its work.
-FLIGHT_GROUPS = 2048
 FLIGHT_STATE = {"received": "Int64", "update_id": "Int64", "event": "Int64", "ended": "Int64", "settled": "boolean"}
 
 
@@ -175,8 +188,7 @@ def silent_flights(updates: DataFrame) -> DataFrame:
     status = F.coalesce(normalized_status(F.col("flight_status")), F.lit(""))
     # Every message moves the clock, so none is filtered out before the state.
     messages = updates.withWatermark("received_at", "1 millisecond").select(
-        F.pmod(F.xxhash64(*FLIGHT_KEY), F.lit(FLIGHT_GROUPS)).alias("flight_group"),
-        *FLIGHT_KEY, "received_at", F.unix_micros("received_at").alias("received"), "update_id", "dep_iata", "arr_iata",
+        flight_group(), *FLIGHT_KEY, "received_at", F.unix_micros("received_at").alias("received"), "update_id", "dep_iata", "arr_iata",
         F.unix_micros("event_time").alias("event"), (status == "active").alias("active"), status.isin(END_STATUSES).alias("ends"),
     )
     alerts = messages.groupBy("flight_group").applyInPandasWithState(

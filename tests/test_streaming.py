@@ -99,6 +99,22 @@ def test_alerts_are_raised_once_per_flight(spark, feed):
     assert _rows(got.select(*first.columns)) == _rows(first)
 
 
+def test_alerted_flights_are_kept_in_a_bounded_number_of_groups(spark, tmp_path):
+    # Made-up cancellations, two of every flight; the second file repeats the flights of the first and adds as many.
+    message = ("date'2024-03-01' as flight_date", "concat('F', id div 2) as flight_icao", "'Cancelled ' as flight_status", "'AAA' as dep_iata",
+               "id as update_id", "timestamp_seconds(1709251200) as event_time", "timestamp_seconds(1709251200 - id % 2) as received_at")
+    flights, live = 2 * S.FLIGHT_GROUPS, str(tmp_path / "in")
+    for n in (flights, 2 * flights):
+        spark.range(2 * n).selectExpr(*message).coalesce(1).write.mode("append").parquet(live)
+        stream = _stream(spark, live, spark.read.parquet(live))
+        query = S.start_append(S.cancellation_alerts(stream), str(tmp_path / "out"), str(tmp_path / "ck"))
+        query.awaitTermination()
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= S.FLIGHT_GROUPS
+        got = spark.read.parquet(str(tmp_path / "out"))
+        assert got.count() == got.select("flight_icao").distinct().count() == n
+        assert got.where("update_id % 2 = 0").count() == 0  # the odd one of each two was received first
+
+
 # Made-up messages in receive order: flight, status, hours after the start.
 SILENCE_FEED = [
     ("ends", "active", 0), ("quiet", "scheduled", 0), ("quiet", "active", 1), ("late end", "Active ", 1), ("ended before", "landed", 1),
