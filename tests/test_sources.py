@@ -170,6 +170,24 @@ def test_a_cut_short_bronze_line_reads_as_nulls_and_is_refused(spark, lake):
     assert not report["passed"] and report["rows"] == 2
 
 
+def test_landed_lines_are_read_by_the_rules_for_json_values(spark):
+    from strata.session import accept_repeated_keys
+    from strata.sources.lake import parse_bronze_lines
+
+    # Made-up values, each put where text, a number, a time and an object are expected.
+    values = ['"x"', '""', "12", '"12"', "-0", "1.50", '"1.50"', "1e3", "true", "null", '{"a": 1}', '"{}"', "[1, 2]", "123456789012345678901234567890",
+              "2147483648", '"2024-03-01"', '"2024-03-01T10:00:00+02:00"', '"2024-02-31"', "NaN", "'q'", "01"]
+    record = '{"record":{"flight_date":%s,"flight_status":%s,"departure":{"gate":%s,"delay":%s},"arrival":%s,"airline":{"name":"a","name":%s}}}'
+    lines = [record % ((v,) * 6) for v in values] + ['{"record":%s}' % v for v in values] + ['{"record":{"departure":{"gate":"A1","delay"', "", None]
+    df = spark.createDataFrame(list(enumerate(lines)), "ingest_date int, value string")
+    element = F.try_variant_get(F.try_parse_json("value"), "$.record", "variant").alias("element")
+    accept_repeated_keys(spark)
+    want = flights.flat_records(records.nested_from_json(df.select("ingest_date", element), keep=["ingest_date"]))
+    got = flights.flat_records(parse_bronze_lines(df))
+    assert got.orderBy("ingest_date").collect() == want.orderBy("ingest_date").collect()
+    assert "from_json" in got._jdf.queryExecution().optimizedPlan().toString()  # all fields in one pass over the text
+
+
 def test_fetch_answers_each_request_on_the_executors(spark, tmp_path):
     import json
 
