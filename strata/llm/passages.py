@@ -6,6 +6,9 @@ words whose five-word shingle has the least hash for some distance. Equal
 passages get equal places wherever they stand. Short pieces between and around
 these places find equal text; paragraphs of 50 words around the pieces that
 repeat also find passages with changed words, and the words where they end.
+
+Few of these places stand in more than one text. They are counted first, by one
+hash each, and only around those the words are gathered and compared.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.rows import settled, slices
-from strata.session import fresh_dir
 from strata.sources.tables import read_table
 
 SHINGLE = 5
@@ -35,9 +37,9 @@ BLOCK = 15
 PARAGRAPH = 50
 # Paragraphs begin so many words apart before a cut: 60 shared words hold a whole one.
 STEP = 10
-# One minimum per band: paragraphs with a Jaccard similarity of 0.8 share one of two with a
-# chance of 1 - 0.2 ** 2 = 0.96. A passage has a paragraph for each of its cuts, hashed independently.
-BANDS = 2
+# One minimum per band: paragraphs with a Jaccard similarity of 0.8 share one of four with a
+# chance of 1 - 0.2 ** 4 = 0.998. A passage has a paragraph for each of its cuts, hashed independently.
+BANDS = 4
 SIMILARITY = 0.8
 # Repeated paragraphs with at most this many words between them form one passage, which is
 # reported from this many words.
@@ -77,57 +79,49 @@ def _shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return h, cuts[np.append(True, h[cuts[1:]] != h[cuts[:-1]])]
 
 
-def pieces(text: bytes) -> tuple[np.ndarray, ...]:
-    """(start, end, digest) of the pieces between the cuts of a text and of those before and after each cut."""
+def cut_hashes(text: bytes) -> tuple[np.ndarray]:
+    """The different shingles at which the pieces of a text begin: its first one and those of its cuts."""
     h, cuts = _shingles(text)
-    if not len(h):
-        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64)
-    words = len(h) + SHINGLE - 1
-    edges = np.unique(np.concatenate([[0], cuts, [words]]))
-    start = np.concatenate([edges[:-1], cuts, cuts + SHINGLE - BLOCK])
-    end = np.concatenate([edges[1:], cuts + BLOCK, cuts + SHINGLE])
-    whole = (start >= 0) & (end <= words) & (end - start >= SHINGLE)
-    start, end = start[whole], end[whole]
-    total = np.append(np.uint64(0), np.cumsum(_mix(h)))
-    digest = total[end - SHINGLE + 1] - total[start]
-    return start.astype(np.int32), end.astype(np.int32), digest.view(np.int64)
+    return (np.unique(np.append(h[:1], h[cuts])).view(np.int64),)
 
 
-def paragraphs(text: bytes, repeated: list[int]) -> tuple[np.ndarray, ...]:
-    """(start, last, place, digest, a value per band) of the paragraphs around the cuts next to which a piece repeats.
+def surroundings(text: bytes, wanted: list[int]) -> tuple[np.ndarray, ...]:
+    """(cut, start, last, after, digests, around) of the cuts of a text, and of its beginning, whose shingles are ``wanted``.
 
-    ``repeated`` has the first words of such pieces. Paragraphs end with the
-    text; their last shingles are then all the same. Only paragraphs that lie
-    alike around the same shingle have their place and band values in common.
+    ``after`` is the next cut or the text's end, ``last`` the text's last
+    shingle. ``digests`` tell the three pieces of ``_piece_ends`` apart (0: the
+    text has no such piece; at its beginning only the first counts). ``around``
+    has three bytes of each shingle of all paragraphs around the cut and of
+    ``STEP`` words on both sides. Beyond the text, its first or last shingle is repeated.
     """
     h, cuts = _shingles(text)
-    cuts = cuts[np.isin(cuts, repeated) | np.isin(cuts + SHINGLE - BLOCK, repeated)]
-    before = np.arange(0, PARAGRAPH, STEP)
-    start = (cuts[:, None] - before).ravel()
-    place = _mix(h[cuts][:, None] + before.astype(np.uint64)).ravel()
-    own = _around(h, start, 0)
-    digest = _mix(_mix(own).sum(axis=1, dtype=np.uint64) + place)
-    bands = [_mix(own + _mix(place + np.uint64(b + 1))[:, None]).min(axis=1) for b in range(BANDS)]
-    last = np.full(len(start), len(h) - 1, np.int32)
-    return start.astype(np.int32), last, *(x.view(np.int64) for x in (place, digest, *bands))
-
-
-def _around(h: np.ndarray, start: np.ndarray, margin: int) -> np.ndarray:
-    """The shingles of the paragraphs that begin at ``start``, and of ``margin`` words on both sides."""
-    at = start[:, None] + np.arange(-margin, PARAGRAPH - SHINGLE + 1 + margin)
-    return h[np.clip(at, 0, len(h) - 1)] if len(start) else np.zeros(at.shape, np.uint64)
+    words = len(h) + SHINGLE - 1
+    edges = np.unique(np.concatenate([np.arange(min(len(h), 1)), cuts, [words]]))
+    at = np.flatnonzero(np.isin(h[edges[:-1]].view(np.int64), wanted))
+    cut, after = edges[at], edges[at + 1]
+    start, end = _piece_ends(cut, after)
+    whole = (start >= 0) & (end <= words) & (end - start >= SHINGLE)
+    whole[:, 1:] &= np.isin(cut, cuts)[:, None]
+    total = np.append(np.uint64(0), np.cumsum(_mix(h)))
+    digests = np.where(whole, total[np.where(whole, end - SHINGLE + 1, 0)] - total[np.where(whole, start, 0)], np.uint64(0))
+    near = cut[:, None] + np.arange(-PARAGRAPH, PARAGRAPH - SHINGLE + 1 + STEP)
+    around = h[np.clip(near, 0, len(h) - 1)] if len(cut) else np.zeros(near.shape, np.uint64)
+    around = np.ascontiguousarray(around).view(np.uint8).reshape(*near.shape, 8)[:, :, 5:].reshape(len(cut), 3 * near.shape[1])
+    last = np.full(len(cut), len(h) - 1)
+    return h[cut].view(np.int64), *(x.astype(np.int32) for x in (cut, last, after)), digests.view(np.int64), around
 
 
-def _bodies(text: bytes, start: list[int], place: list[int], digest: list[int]) -> tuple[np.ndarray, ...]:
-    """(place, digest, shingles) of some paragraphs; the shingles begin ``STEP`` words before and end as far behind."""
-    wide = _around(_shingles(text)[0], np.array(start, np.int64), STEP)
-    return np.array(place, np.int64), np.array(digest, np.int64), (wide >> np.uint64(33)).astype(np.int32)
+def _piece_ends(cut: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the pieces at each cut: up to the next one, and ``BLOCK`` words behind and before it."""
+    return np.stack([cut, cut, cut + SHINGLE - BLOCK], 1), np.stack([after, cut + BLOCK, cut + SHINGLE], 1)
 
 
 def _column(values: list[np.ndarray]) -> pa.Array:
     values = np.concatenate(values)
     if values.ndim == 1:
         return pa.array(values)
+    if values.dtype == np.uint8:
+        return pa.array(map(bytes, values), pa.binary())
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
@@ -190,100 +184,166 @@ def similar_sets(ordered: list[list[int]]) -> tuple[list[tuple[int, int]], list[
     return links, [find(i) for i in range(len(ordered))]
 
 
-def _common_part(own: list[int], other: set[int], inner: set[int]) -> tuple[int, int]:
-    """The first and last shingle of ``own`` that a similar paragraph shares, followed beyond the paragraph's ends."""
-    low = next(k for k in range(STEP, len(own)) if own[k] in inner)
-    high = next(k for k in range(len(own) - STEP - 1, -1, -1) if own[k] in inner)
-    while low > 0 and own[low - 1] in other:
-        low -= 1
-    while high + 1 < len(own) and own[high + 1] in other:
-        high += 1
+def _members(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which values of each row of ``some`` the same row of ``others`` has."""
+    parts = [(some[i : i + 500, :, None] == others[i : i + 500, None, :]).any(axis=2) for i in range(0, len(some), 500)]
+    return np.concatenate([np.zeros((0, some.shape[1]), bool), *parts])
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sets in the same rows of ``a`` and ``b`` have a Jaccard similarity of ``SIMILARITY`` or more."""
+    a, b = np.sort(a, axis=1), np.sort(b, axis=1)
+    new = [np.diff(x, axis=1, prepend=-1) != 0 for x in (a, b)]
+    both = (_members(a, b) & new[0]).sum(axis=1)
+    return both >= SIMILARITY * (new[0].sum(axis=1) + new[1].sum(axis=1) - both)
+
+
+def _common_parts(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last shingle of paragraphs that similar ones share, followed beyond the paragraphs' ends."""
+    size, at = own.shape[1], np.arange(own.shape[1])
+    inner = _members(own[:, STEP:-STEP], other[:, STEP:-STEP])
+    low, high = STEP + inner.argmax(axis=1), size - STEP - 1 - inner[:, ::-1].argmax(axis=1)
+    apart = ~_members(own, other)
+    low = np.where(apart & (at < low[:, None]), at, -1).max(axis=1) + 1
+    high = np.where(apart & (at > high[:, None]), at, size).min(axis=1) - 1
     return low - STEP, high - STEP
 
 
-def _verify(table: pa.Table) -> pa.RecordBatch:
-    """The paragraphs that are similar enough to another one of their place, with their component.
+def _extremes(key: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row the least ``low`` and the greatest ``high`` of the rows with its key."""
+    if not len(key):
+        return low, high
+    _, group = np.unique(key, return_inverse=True)
+    order = np.argsort(group, kind="stable")
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    return np.minimum.reduceat(low[order], first)[group], np.maximum.reduceat(high[order], first)[group]
+
+
+def _links(place: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect all similar sets of the same place (two columns), and the component of each set."""
+    root, order = np.arange(len(place)), np.argsort(place, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(place[order]) != 0)) if len(place) else root
+    size = np.diff(np.append(first, len(place)))
+    twos = np.stack([order[first[size == 2]], order[first[size == 2] + 1]], 1)
+    twos = twos[_similar(sets[twos[:, 0]], sets[twos[:, 1]])]
+    root[twos[:, 1]] = twos[:, 0]
+    pairs = [twos]
+    larger = order[np.repeat(size > 2, size)]
+    ordered, begin = _rare_first(sets[larger]) if len(larger) else sets[:0], 0
+    for n in size[size > 2]:
+        own = larger[begin : begin + n]
+        links, roots = similar_sets(ordered[begin : begin + n].tolist())
+        pairs.append(own[np.array(links, np.int64).reshape(-1, 2)])
+        root[own] = own[roots]
+        begin += n
+    return np.concatenate(pairs), root
+
+
+def _near(place: np.ndarray, wide: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(row, low_at, high_at, least) of the paragraphs that are equal or similar to one of another document.
 
     ``low_at`` and ``high_at`` are the first and last shingle of the passage
-    that a similar paragraph shares. Rows are sorted by place.
+    they share, ``least`` is the least document that has it.
+    """
+    own = wide[:, STEP:-STEP]
+    digest = _mix(_mix(own.astype(np.uint64)).sum(axis=1, dtype=np.uint64) + place)
+    low, high = _extremes(digest, low, high)
+    # Equal paragraphs are compared once.
+    _, one, which = np.unique(digest, return_index=True, return_inverse=True)
+    place, wide, own, low, high = place[one], wide[one], own[one], low[one], high[one]
+    # Only paragraphs that have a band value in common with a different one are compared.
+    compared = np.zeros(len(one), bool)
+    for b in range(BANDS):
+        band = _mix(own.astype(np.uint64) + _mix(place + np.uint64(b + 1))[:, None]).min(axis=1, initial=np.uint64(2**64 - 1))
+        _, group, often = np.unique(band, return_inverse=True, return_counts=True)
+        compared |= often[group] > 1
+    compared = np.flatnonzero(compared)
+    pairs, roots = _links(place[compared], own[compared])
+    root = np.arange(len(one))
+    root[compared], pairs = compared[roots], compared[pairs]
+    # Equal paragraphs of several documents are shared as a whole.
+    whole = low != high
+    low_at, high_at = np.where(whole, 0, PARAGRAPH), np.where(whole, PARAGRAPH - SHINGLE, -PARAGRAPH)
+    for i, j in (pairs.T, pairs.T[::-1]):
+        first, last = _common_parts(wide[i], wide[j])
+        np.minimum.at(low_at, i, first)
+        np.maximum.at(high_at, i, last)
+    least, most = _extremes(root, low, high)
+    row = np.flatnonzero((least != most)[which])
+    return row, low_at[which[row]], high_at[which[row]], least[which[row]]
+
+
+def _compare(table: pa.Table) -> pa.RecordBatch:
+    """(id, body, start, end, low): what the texts share around their cuts with other documents.
+
+    At each cut that is one span for what the text's own document has first,
+    and one for what lesser documents have. Rows are sorted by cut.
     """
-    place, digest = table["place"].to_numpy(), table["digest"].to_numpy()
-    shingles = table["shingles"].combine_chunks().flatten().to_numpy().reshape(len(place), -1)
-    ordered = _rare_first(shingles[:, STEP:-STEP])
-    first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-    rows = []
-    for a, b in zip(first, [*first[1:], len(place)]):
-        pairs, root = similar_sets(ordered[a:b].tolist())
-        lists = {i: shingles[a + i].tolist() for pair in pairs for i in pair}
-        sets = {i: (set(x), set(x[STEP:-STEP])) for i, x in lists.items()}
-        parts = defaultdict(list)
-        for i, j in pairs:
-            parts[i].append(_common_part(lists[i], *sets[j]))
-            parts[j].append(_common_part(lists[j], *sets[i]))
-        rows += [(digest[a + i], digest[a + root[i]], min(x[0] for x in at), max(x[1] for x in at)) for i, at in parts.items()]
-    columns = np.array(rows, np.int64).reshape(-1, 4).T
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["digest", "root", "low_at", "high_at"])
-
-
-def _verify_places(batches):
-    """``_verify`` over a stream of rows sorted by place; only a place that is not complete yet waits for the next batch."""
+    cut, start, last, after, low, high = (table[c].to_numpy() for c in ("cut", "start", "last", "after", "low", "high"))
+    digests = table["digests"].combine_chunks().flatten().to_numpy().reshape(len(cut), -1)
+    packed = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint8).reshape(len(cut), -1, 3)
+    around = np.zeros((*packed.shape[:2], 4), np.uint8)
+    around[:, :, :3] = packed
+    around = around.view(np.int32)[:, :, 0]
+    starts, ends = _piece_ends(start, after)
+    row, piece = np.nonzero(digests)
+    least, most = _extremes(digests[row, piece], low[row], high[row])
+    row, piece, least = (x[least != most] for x in (row, piece, least))
+    found = [(row, starts[row, piece], ends[row, piece], least)]
+    # Similar paragraphs share 25 words in a row, so only those around longer repeated pieces count.
+    near = np.unique(row[found[0][2] - found[0][1] >= BLOCK])
+    near = near[digests[near, 1:].any(axis=1)]
+    for ahead in range(0, PARAGRAPH, STEP):
+        place = _mix(cut[near].view(np.uint64) + np.uint64(ahead))
+        begin = PARAGRAPH - STEP - ahead
+        wide = around[near, begin : begin + PARAGRAPH - SHINGLE + 1 + 2 * STEP]
+        row, low_at, high_at, least = _near(place, wide, low[near], high[near])
+        row = near[row]
+        at = lambda c: np.clip(start[row] - ahead + c, 0, last[row])
+        found.append((row, at(low_at), at(high_at) + SHINGLE, least))
+    # All of these hold the words at the cut, so they make one span.
+    row, begin, end, least = (np.concatenate(x) for x in zip(*found))
+    key = 2 * row + (least == low[row])
+    begin, end = _extremes(key, begin, end)
+    least, _ = _extremes(key, least, least)
+    _, one = np.unique(key, return_index=True)
+    row = row[one]
+    columns = [pa.array(x, table["low"].type) for x in (low[row], least[one])]
+    spans = [pa.array(x[one].astype(np.int32)) for x in (begin, end)]
+    body = pa.array(table["body"].to_numpy()[row])
+    return pa.RecordBatch.from_arrays([columns[0], body, *spans, columns[1]], names=["id", "body", "start", "end", "low"])
+
+
+def _compare_cuts(batches):
+    """``_compare`` over a stream of rows sorted by cut; only a cut that is not complete yet waits for the next batch."""
     waiting = []
     for batch in batches:
-        place = batch.column("place").to_numpy()
-        if not len(place):
+        cut = batch.column("cut").to_numpy()
+        if not len(cut):
             continue
-        last = int(np.searchsorted(place, place[-1]))
-        if last or (waiting and waiting[-1].column("place")[-1].as_py() != place[0]):
-            yield _verify(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+        last = int(np.searchsorted(cut, cut[-1]))
+        if last or (waiting and waiting[-1].column("cut")[-1].as_py() != cut[0]):
+            yield _compare(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
             waiting = []
         waiting.append(batch.slice(last))
     if waiting:
-        yield _verify(pa.Table.from_batches(waiting))
-
-
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` computed once and read back from compressed files, whose size tells joins if they may broadcast it."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def near_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """(id, start, end, low): what paragraphs around repeated pieces share with similar ones of other documents."""
-    places = found.where(F.col("end") - F.col("start") >= BLOCK).groupBy("body").agg(F.collect_set("start").alias("repeated"))
-    bands = [f"band{b}" for b in range(BANDS)]
-    fields = ", ".join(["start int, last int, place long, digest long", *[f"{b} long" for b in bands]])
-    parts = _stored(_each_text(docs.join(places, "body"), paragraphs, ["id", "body"], fields), "paragraphs")
-    # Copies of a text bring the same paragraphs: from here on each different one is a single row.
-    one = F.xxhash64("body", "start")
-    different = _stored(parts.groupBy("digest").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("body", one).alias("body"), F.min_by("start", one).alias("start"),
-        *[F.min(c).alias(c) for c in ("place", *bands)],
-    ), "different")
-    # Only paragraphs that have a band value in common with a different one are compared.
-    banded = different.select("digest", F.explode(F.array(*bands)).alias("band"))
-    mixed = banded.groupBy("band").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b").select("band")
-    compared = banded.join(mixed, "band").select("digest").distinct()
-    each = [F.col(f"w.{c}").alias(c) for c in ("start", "place", "digest")]
-    wanted = different.join(compared, "digest").groupBy("body").agg(F.collect_list(F.struct("start", "place", "digest")).alias("w")).select("body", *each)
-    texts = docs.join(wanted, "body").dropDuplicates(["body"])
-    bodies = _each_text(texts.drop("id", "body"), _bodies, [], "place long, digest long, shingles array<int>")
-    # Similar paragraphs have their place in common, so the components of a place are whole within its task.
-    placed = bodies.repartition("place").sortWithinPartitions("place")
-    near = placed.mapInArrow(_verify_places, "digest long, root long, low_at long, high_at long")
-    grouped = different.select("digest", "low", "high").join(near, "digest", "left").where("root is not null or low != high")
-    grouped = _stored(grouped.withColumn("root", F.coalesce("root", "digest")), "grouped")
-    lows = grouped.groupBy("root").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least != most")
-    # Equal paragraphs of several documents are shared as a whole.
-    whole = F.col("low") != F.col("high")
-    spans = grouped.join(lows, "root").select(
-        "digest", F.col("least").alias("low"), F.least("low_at", F.when(whole, 0)).alias("low_at"),
-        F.greatest("high_at", F.when(whole, PARAGRAPH - SHINGLE)).alias("high_at"),
-    )
-    at = lambda c: F.least(F.greatest(F.col("start") + F.col(c), F.lit(0)), F.col("last")).cast("int")
-    return parts.select("id", "start", "last", "digest").join(_stored(spans, "spans"), "digest").select(
-        "id", at("low_at").alias("start"), (at("high_at") + SHINGLE).alias("end"), "low"
-    ).distinct()
+        yield _compare(pa.Table.from_batches(waiting))
+
+
+def shared_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, body, start, end, low): what different texts share around their cuts, for the least document of each text."""
+    cuts = _each_text(docs.select("body", "text"), cut_hashes, ["body"], "cut long")
+    # Nearly all cuts stand in one text only; the others are looked at with the words around them.
+    same = Window.partitionBy("cut")
+    mixed = cuts.withColumn("a", F.min("body").over(same)).withColumn("b", F.max("body").over(same)).where("a != b")
+    wanted = mixed.groupBy("body").agg(F.collect_set("cut").alias("wanted")).join(texts.select("body", "low", "high"), "body")
+    given = docs.join(wanted, "body").where("id = low").select("text", "body", "low", "high", "wanted")
+    fields = "cut long, start int, last int, after int, digests array<long>, around binary"
+    around = _each_text(given, surroundings, ["body", "low", "high"], fields)
+    kind = docs.schema["id"].dataType.simpleString()
+    # What shares a piece or has similar paragraphs at a cut has the cut in common, so each cut is whole within its task.
+    placed = around.repartition("cut").sortWithinPartitions("cut")
+    return placed.mapInArrow(_compare_cuts, f"id {kind}, body long, start int, end int, low {kind}")
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -302,11 +362,17 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     else:  # a mark before each id tells the empty one from none
         given, unnamed, back = F.concat(F.lit("="), named_by.cast("string")), F.lit(""), lambda c: F.substr(c, F.lit(2))
     docs = docs.select(F.coalesce(given, unnamed).alias("id"), F.xxhash64(body).alias("body"), body.alias("text"))
-    parts = _stored(_each_text(docs, pieces, ["id", "body"], "start int, end int, digest long"), "pieces")
-    counted = parts.groupBy("digest").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    repeated = _stored(counted.where("low != high").select("digest", "low"), "repeated")
-    found = _stored(parts.join(repeated, "digest").drop("digest"), "found")
-    spans = found.select("id", "start", "end", "low").union(near_passages(docs, found)).withColumn("removed", F.col("id") != F.col("low"))
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
+    named_texts = docs.where("text is not null").select("id", "body", words)
+    texts = named_texts.groupBy("body").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min("words").alias("words"))
+    shared = settled(shared_spans(docs, texts))
+    # Copies of a text are shared as a whole; only the least document with it was compared with other texts.
+    copied = texts.where("low != high").join(shared.groupBy("body").agg(F.min("low").alias("least")), "body", "left")
+    first = F.when(F.col("id") == F.col("low"), F.col("low")).otherwise(F.least("low", "least"))
+    copies = named_texts.select("id", "body").join(copied, "body").select(
+        "id", F.lit(0).alias("start"), F.col("words").alias("end"), first.alias("low")
+    )
+    spans = shared.select("id", "start", "end", "low").union(copies).withColumn("removed", F.col("id") != F.col("low"))
     # One window per document: as many rows as it has repeated paragraphs.
     order = Window.partitionBy("id", "removed").orderBy("start", "end", "low")
     before = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))

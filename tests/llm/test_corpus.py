@@ -6,10 +6,12 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from strata.llm import decontaminate, lm, mixing, passages, pii, repetition, sharding, simhash, toxicity, urls
+from strata.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, _id string, row string"
 WORDS = [f"word{i}" for i in range(3000)]
@@ -253,6 +255,25 @@ def test_passages_with_a_changed_word_are_found(spark):
     assert sum(x == 0 for x in off) >= 0.9 * len(off) and max(off) <= passages.STEP + 1
 
 
+def test_texts_that_share_nothing_take_no_disk(spark):
+    """Pieces of text that occur once are neither stored nor shuffled: one hash a cut tells that they do."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"w{rng.randrange(10**9)}" for _ in range(300))) for i in range(2000)]  # made-up words
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*") if f.is_file())
+    before = stored()
+    assert passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert stored() - before < 100_000
+
+
+def test_copies_of_a_text_are_shared_as_a_whole(spark):
+    words = [f"word{i * 37 % 101}" for i in range(60)]
+    rows = [(1, " ".join(["before", "it", *words[:40]])), (5, " ".join(words)), (7, " ".join(words)), (7, " ".join(words)), (8, None)]
+    found = {tuple(r) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {r for r in found if r[0] == 7} == {(7, 0, 60, 1, True)}
+    assert (5, 0, 60, 5, False) in found and {r[3:] for r in found if r[0] == 1} == {(1, False)}
+
+
 def test_passages_of_documents_with_text_ids(spark):
     shared = " ".join(f"word{i * 37 % 101}" for i in range(60))
     rows = [("b", f"before it {shared}"), ("", f"{shared} and after"), (None, f"elsewhere {shared}"), ("c", "nothing shared")]
